@@ -111,3 +111,27 @@ def variant_counts(raw: DataFrame, passed: DataFrame) -> DataFrame:
         n("INDEL", False).alias("indels_raw"),
         n("INDEL", True).alias("indels_pass"),
     )
+
+
+RECALIBRATION_KEYS = ("QD", "DP", "FS", "SOR", "MQ")
+
+
+def recalibration_features(records: DataFrame, known: DataFrame, mode: str) -> DataFrame:
+    """Label records found in the known-site resource (same contig and pos)
+    and standardise QD, DP, FS, SOR and MQ over the mode's rows with finite
+    values (population SD; an SD of 0 gives z 0).  The means and deviations
+    come from one partial aggregate; the ten numbers are model parameters
+    and return to the plan as literals."""
+    sites = known.select("contig", "pos").distinct().withColumn("in_resource", F.lit(True))
+    x = records.withColumn("mode", F.lit(mode))
+    for k in RECALIBRATION_KEYS:
+        x = x.withColumn(f"_v_{k}", info_double(k))
+    stats = x.agg(
+        *[F.avg(f"_v_{k}").alias(f"_m_{k}") for k in RECALIBRATION_KEYS],
+        *[F.stddev_pop(f"_v_{k}").alias(f"_s_{k}") for k in RECALIBRATION_KEYS],
+    ).first()
+    for k in RECALIBRATION_KEYS:
+        v, m, s = F.col(f"_v_{k}"), F.lit(stats[f"_m_{k}"]).cast("double"), F.lit(stats[f"_s_{k}"]).cast("double")
+        x = x.withColumn(f"z_{k.lower()}", F.when(v.isNull(), F.lit(None)).when(s == 0, F.lit(0.0)).otherwise((v - m) / s))
+    x = x.join(sites, ["contig", "pos"], "left").withColumn("in_resource", F.coalesce("in_resource", F.lit(False)))
+    return x.drop(*[f"_v_{k}" for k in RECALIBRATION_KEYS])
