@@ -98,17 +98,21 @@ def flagstat_conditions() -> dict[str, Column]:
     }
 
 
-def flagstat(aln: DataFrame) -> DataFrame:
-    """Per sample, one ``passed`` and one ``failed`` (QC bit) row of flag
-    counts.  One aggregation per sample with conditional counts, then the two
-    QC classes are unstacked: both rows exist even when empty."""
+def flagstat_counts(aln: DataFrame) -> DataFrame:
+    """Per sample, one column per QC class and count (``passed_total``, ...):
+    a single aggregation with conditional counts.  Partial results of
+    several batches add up column by column."""
     conds = flagstat_conditions()
     failed = bit(QC_FAIL)
     aggs = []
     for qc, sel in (("passed", ~failed), ("failed", failed)):
         for name in FLAGSTAT_COLUMNS:
             aggs.append(F.count_if(sel & conds[name]).alias(f"{qc}_{name}"))
-    wide = aln.groupBy("sample").agg(*aggs)
+    return aln.groupBy("sample").agg(*aggs)
+
+
+def flagstat_rows(wide: DataFrame) -> DataFrame:
+    """Unstack the per-sample counts into a ``passed`` and a ``failed`` row."""
     rows = F.array(
         *[
             F.struct(F.lit(qc).alias("qc"), *[F.col(f"{qc}_{n}").cast("long").alias(n) for n in FLAGSTAT_COLUMNS])
@@ -118,6 +122,12 @@ def flagstat(aln: DataFrame) -> DataFrame:
     return wide.select("sample", F.inline(rows))
 
 
+def flagstat(aln: DataFrame) -> DataFrame:
+    """Per sample, one ``passed`` and one ``failed`` (QC bit) row of flag
+    counts; both rows exist even when empty."""
+    return flagstat_rows(flagstat_counts(aln))
+
+
 # ------------------------------------------------------------------ depth
 
 

@@ -189,3 +189,60 @@ def mapping_qc_job(spark: SparkSession, folder: str, out: str | None = None) ->
         F.count_if(al.bit(al.DUPLICATE)).alias("reads_mapped_duplicates"),
         (F.count(F.lit(1)) - F.count_if(~al.bit(al.UNMAPPED))).alias("reads_mapped_unmapped"),
     )
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over the
+# input tables registered as views under their names.
+
+_FLAG_COUNTS = """
+  count(*) AS total,
+  count_if((flag & 2304) = 0) AS primary,
+  count_if((flag & 256) <> 0) AS secondary,
+  count_if((flag & 2048) <> 0) AS supplementary,
+  count_if((flag & 1024) <> 0) AS duplicates,
+  count_if((flag & 4) = 0) AS mapped,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0) AS paired,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 64) <> 0) AS read1,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 128) <> 0) AS read2,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 2) <> 0 AND (flag & 4) = 0) AS proper,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 12) = 0) AS both_mapped,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 4) = 0 AND (flag & 8) <> 0) AS singletons,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 12) = 0 AND mate_contig IS NOT NULL AND mate_contig <> contig) AS mate_other_contig,
+  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 12) = 0 AND mate_contig IS NOT NULL AND mate_contig <> contig AND mapq >= 5) AS mate_other_contig_q5"""
+
+FLAGSTAT_SQL = f"""WITH a AS (SELECT DISTINCT ON (sample, line_no) * FROM alignments),
+s AS (SELECT DISTINCT sample FROM a),
+q AS (SELECT * FROM (VALUES ('passed'), ('failed')) v(qc)),
+c AS (SELECT sample, CASE WHEN (flag & 512) <> 0 THEN 'failed' ELSE 'passed' END AS qc, {_FLAG_COUNTS}
+      FROM a GROUP BY ALL)
+SELECT s.sample, q.qc,
+  coalesce(total, 0) AS total, coalesce("primary", 0) AS "primary", coalesce(secondary, 0) AS secondary,
+  coalesce(supplementary, 0) AS supplementary, coalesce(duplicates, 0) AS duplicates, coalesce(mapped, 0) AS mapped,
+  coalesce(paired, 0) AS paired, coalesce(read1, 0) AS read1, coalesce(read2, 0) AS read2, coalesce(proper, 0) AS proper,
+  coalesce(both_mapped, 0) AS both_mapped, coalesce(singletons, 0) AS singletons,
+  coalesce(mate_other_contig, 0) AS mate_other_contig, coalesce(mate_other_contig_q5, 0) AS mate_other_contig_q5
+FROM s CROSS JOIN q LEFT JOIN c ON c.sample = s.sample AND c.qc = q.qc"""
+
+IDXSTATS_SQL = """WITH a AS (SELECT DISTINCT ON (sample, line_no) * FROM alignments),
+t AS (SELECT DISTINCT ON (contig, tile_start) contig, length(seq) AS n FROM genome_tiles),
+g AS (SELECT contig, CAST(sum(n) AS BIGINT) AS length FROM t GROUP BY contig UNION ALL SELECT '*', 0),
+s AS (SELECT DISTINCT sample FROM a),
+c AS (SELECT sample, coalesce(contig, '*') AS contig,
+        count_if(contig IS NOT NULL AND (flag & 4) = 0) AS mapped,
+        count_if(contig IS NULL OR (flag & 4) <> 0) AS unmapped
+      FROM a GROUP BY ALL)
+SELECT s.sample, g.contig, g.length, CAST(coalesce(c.mapped, 0) AS BIGINT) AS mapped, CAST(coalesce(c.unmapped, 0) AS BIGINT) AS unmapped
+FROM s CROSS JOIN g LEFT JOIN c ON c.sample = s.sample AND c.contig = g.contig"""
+
+READ_LENGTH_HISTOGRAM_SQL = """SELECT sample, CASE WHEN (flag & 64) <> 0 THEN 1 WHEN (flag & 128) <> 0 THEN 2 END AS mate,
+  CAST(length(seq) AS BIGINT) AS read_length, count(*) AS count
+FROM (SELECT DISTINCT ON (sample, line_no) * FROM alignments)
+WHERE (flag & 2304) = 0 AND (flag & 512) = 0 AND seq IS NOT NULL
+GROUP BY ALL"""
+
+MERGE_TARGET_REGIONS_SQL = """WITH r AS (SELECT * FROM target_regions WHERE "end" > start0),
+m AS (SELECT *, max("end") OVER (PARTITION BY contig ORDER BY start0, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM r),
+i AS (SELECT *, sum(CASE WHEN prev IS NULL OR start0 > prev THEN 1 ELSE 0 END) OVER (PARTITION BY contig ORDER BY start0, "end" ROWS UNBOUNDED PRECEDING) AS island FROM m)
+SELECT contig, min(start0) AS start0, max("end") AS "end", count(*) AS n_source,
+  array_to_string(list_sort(list_distinct(list(name))), ',') AS names
+FROM i GROUP BY contig, island"""

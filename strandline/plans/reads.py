@@ -219,3 +219,47 @@ def trim_reads_default(spark: SparkSession, folder: str, out: str | None = None)
         "compression", "gzip"
     ).text(f"{base}/fastq")
     return stored.select(*READ_COLUMNS, "status", "reason")
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over the
+# input tables registered as views under their names.
+
+MANIFEST_CTE = r"""
+manifest AS (
+  SELECT file_id, path, stem, fields,
+    CASE WHEN len(fields) >= 4 THEN fields[1]
+         WHEN regexp_matches(stem, '_R?[12]$') THEN regexp_extract(stem, '^(.*)_R?[12]$', 1) END AS sample,
+    CASE WHEN len(fields) >= 4 AND regexp_matches(fields[3], '^L[0-9]+$') THEN TRY_CAST(fields[3][2:] AS INTEGER) END AS lane,
+    CASE WHEN len(fields) >= 4 THEN TRY_CAST(NULLIF(regexp_extract(fields[4], '([0-9])', 1), '') AS INTEGER)
+         WHEN regexp_matches(stem, '_R?[12]$') THEN TRY_CAST(regexp_extract(stem, '_R?([12])$', 1) AS INTEGER) END AS mate
+  FROM (
+    SELECT file_id, path, stem, string_split(stem, '_') AS fields
+    FROM (
+      SELECT file_id, path, name[1:length(name) - 9] AS stem
+      FROM (SELECT file_id, path, regexp_extract(path, '([^/]*)$', 1) AS name FROM fastq_files)
+      WHERE suffix(name, '.fastq.gz')
+    )
+  )
+)"""
+
+SAMPLE_MANIFEST_SQL = f"WITH {MANIFEST_CTE} SELECT file_id, path, sample, lane, mate FROM manifest"
+
+FILE_STATS_CTE = f"""{MANIFEST_CTE},
+records AS (SELECT DISTINCT ON (file_id, record_no) file_id, record_no, length(seq) AS len FROM reads),
+file_stats AS (
+  SELECT m.file_id, m.sample, m.mate,
+    CAST(count(r.len) AS BIGINT) AS num_seqs,
+    CAST(coalesce(min(r.len), 0) AS BIGINT) AS min_len,
+    CAST(coalesce(round_even(avg(r.len), 1), 0) AS DOUBLE) AS avg_len,
+    CAST(coalesce(max(r.len), 0) AS BIGINT) AS max_len
+  FROM manifest m LEFT JOIN records r ON r.file_id = m.file_id
+  WHERE m.sample IS NOT NULL
+  GROUP BY m.file_id, m.sample, m.mate
+)"""
+
+FASTQ_FILE_STATS_SQL = f"WITH {FILE_STATS_CTE} SELECT * FROM file_stats"
+
+RAW_READ_STATS_SQL = f"""WITH {FILE_STATS_CTE}
+SELECT sample AS id, CAST(sum(num_seqs) AS BIGINT) AS reads_raw_total, min(min_len) AS reads_raw_len_min,
+  avg(avg_len) AS reads_raw_len_avg, max(max_len) AS reads_raw_len_max
+FROM file_stats GROUP BY sample"""

@@ -17,6 +17,7 @@ from ..sources import gff
 from ..sources.genome import sequence_dictionary
 from ..sources.tables import load
 from ..sources.tsv import write_tsv
+from . import reads as reads_plans
 from . import variants as vjobs
 from .common import genome, output_dir
 
@@ -144,3 +145,28 @@ def gvcf_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Genome stretches no gVCF record of a sample covers."""
     g = genome(spark, folder)
     return gv.coverage_gaps(load(spark, folder, "gvcf_calls"), g.contigs).select("sample", "contig", "gap_start", "gap_end", "length")
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over the
+# input tables registered as views under their names.
+
+RESTRICT_TO_INTERVALS_SQL = """SELECT v.callset, v.contig, v.pos, v.ref, v.alts FROM variant_sites v
+WHERE EXISTS (SELECT 1 FROM target_regions r
+              WHERE r.contig = v.contig AND v.pos <= r."end" AND v.pos + length(v.ref) - 1 >= r.start0 + 1)"""
+
+HARMONIZE_PROTEIN_IDS_SQL = r"""WITH c AS (
+  SELECT DISTINCT
+    trim(regexp_extract(attrs, '(^|;)\s*Parent\s*=([^;]*)', 2)) AS transcript_id,
+    trim(regexp_extract(attrs, '(^|;)\s*protein_source_id\s*=([^;]*)', 2)) AS protein_source_id
+  FROM features WHERE type = 'CDS'
+)
+SELECT transcript_id, protein_source_id,
+  CASE WHEN strpos(protein_source_id, '1-p1') > 0
+       THEN substr(protein_source_id, 1, strpos(protein_source_id, '1-p1') - 1) || '1' || substr(protein_source_id, strpos(protein_source_id, '1-p1') + 4)
+       ELSE protein_source_id END AS protein_id
+FROM c"""
+
+GVCF_SAMPLE_MAP_SQL = f"""WITH {reads_plans.MANIFEST_CTE},
+s AS (SELECT sample, count(*) AS n_records FROM (SELECT DISTINCT * FROM gvcf_calls) GROUP BY sample)
+SELECT sample, CAST(row_number() OVER (ORDER BY sample) AS INTEGER) AS sample_rank, n_records
+FROM s WHERE sample IN (SELECT sample FROM manifest WHERE sample IS NOT NULL)"""

@@ -264,3 +264,69 @@ def allele_frequency_records(spark: SparkSession, folder: str) -> DataFrame:
     """The final report's rows, computed without writing anything."""
     _, passing = filtered_records(spark, folder)
     return allele_frequency_report(passing)
+
+
+# Reference SQL (DuckDB) stating what the queries above return, over the
+# input tables registered as views under their names.
+
+SET_VARIANT_IDS_SQL = """SELECT callset, contig, pos, ref, alts,
+  concat_ws(':', contig, CAST(pos AS VARCHAR), CAST(pos AS VARCHAR), ref, array_to_string(alts, ',')) AS id
+FROM variant_sites"""
+
+DROP_MONOMORPHIC_SQL = """SELECT callset, contig, pos, ref, alts FROM variant_sites
+WHERE coalesce(list_bool_or(list_transform(string_split(info['AC'], ','), lambda x: coalesce(TRY_CAST(x AS INTEGER) > 0, false))), false)"""
+
+ALT_ALLELE_FREQ_SQL = """SELECT callset, contig, pos, ref, alts, c.sample AS sample_name, c.ad AS ad,
+  CASE WHEN c.ad IS NULL OR len(c.ad) = 0 THEN NULL
+       WHEN c.ad[-1] = 0 THEN 0.0
+       ELSE CAST(round_even(CAST(c.ad[-1] AS DOUBLE) / (c.ad[1] + c.ad[-1]), 3) AS DOUBLE) END AS alt_allele_freq
+FROM (SELECT *, unnest(calls) AS c FROM variant_sites)"""
+
+SAMPLE_CALL_SUMMARY_SQL = """WITH c AS (SELECT callset, unnest(calls) AS c FROM variant_sites),
+g AS (SELECT callset, c.sample AS sample, c.gt AS gt, (c.gt IS NULL OR list_contains(c.gt, -1)) AS missing FROM c)
+SELECT callset, sample, count(*) AS calls, count_if(missing) AS missing,
+  count_if(NOT missing AND gt[1] <> gt[2]) AS het,
+  count_if(NOT missing AND gt[1] = gt[2] AND gt[1] > 0) AS hom_alt,
+  count_if(missing) / count(*) AS missing_rate
+FROM g GROUP BY callset, sample"""
+
+_TYPE_EXPR = """CASE
+    WHEN len(a) = 0 THEN NULL
+    WHEN length(ref) = 1 AND list_bool_and(list_transform(a, lambda x: length(x) = 1)) THEN 'SNP'
+    WHEN list_bool_and(list_transform(a, lambda x: length(x) <> length(ref))) THEN 'INDEL'
+    WHEN length(ref) > 1 AND list_bool_and(list_transform(a, lambda x: length(x) = length(ref))) THEN 'MNP'
+    ELSE 'MIXED' END"""
+
+TYPED_CTE = f"""typed AS (
+  SELECT *, {_TYPE_EXPR} AS type
+  FROM (SELECT *, list_filter(alts, lambda x: x <> '*' AND NOT starts_with(x, '<')) AS a FROM variant_sites)
+)"""
+
+SELECT_VARIANTS_SQL = f"WITH {TYPED_CTE} SELECT callset, contig, pos, ref, alts, type FROM typed WHERE type IN ('SNP', 'INDEL')"
+
+
+def _num(key: str) -> str:
+    if key == "QUAL":
+        return "CASE WHEN isnan(qual) THEN NULL ELSE qual END"
+    v = f"TRY_CAST(info['{key}'] AS DOUBLE)"
+    return f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+
+
+def _rules_sql(rules) -> str:
+    parts = [f"CASE WHEN {_num(r.key)} {r.op} {r.threshold} THEN '{r.name}' END" for r in rules]
+    return "[" + ", ".join(parts) + "]"
+
+
+HARD_FILTER_CTE = f"""{TYPED_CTE},
+tagged AS (
+  SELECT callset, contig, pos, ref, alts, type,
+    list_sort(list_distinct(list_filter(
+      list_concat(coalesce(filters, []::VARCHAR[]),
+        CASE WHEN type = 'SNP' THEN {_rules_sql(flt.SNP_RULES)} ELSE {_rules_sql(flt.INDEL_RULES)} END),
+      lambda x: x IS NOT NULL))) AS filters
+  FROM typed WHERE type IN ('SNP', 'INDEL')
+)"""
+
+HARD_FILTER_SQL = f"WITH {HARD_FILTER_CTE} SELECT * FROM tagged"
+
+KEEP_PASSING_SQL = f"WITH {HARD_FILTER_CTE} SELECT callset, contig, pos, ref, alts, type FROM tagged WHERE len(filters) = 0"
