@@ -337,3 +337,72 @@ def read_length_histogram(aln: DataFrame) -> DataFrame:
     return r.groupBy("sample", mate.alias("mate"), F.length("seq").cast("long").alias("read_length")).agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+def pileup(aln: DataFrame, min_bq: int = 10, min_mapq: int = 20) -> DataFrame:
+    """Per sample, contig and position: counts of A, C, G, T, N and deletions
+    from usable records (mapped, primary, not duplicate, not QC-failed,
+    MAPQ >= ``min_mapq``, with CIGAR and sequence); bases below ``min_bq``
+    are not counted.  Rows with every count 0 are left out."""
+    usable = aln.where(
+        ~bit(UNMAPPED | SECONDARY | SUPPLEMENTARY | DUPLICATE | QC_FAIL)
+        & (F.col("mapq") >= min_mapq)
+        & F.col("cigar").isNotNull()
+        & F.col("seq").isNotNull()
+    )
+    ops = usable.select("sample", "contig", "seq", "qual", F.inline(cg.blocks("cigar", "pos"))).where(
+        F.col("op").isin(*cg.ALIGNED_OPS, "D")
+    )
+    per_base = ops.select("sample", "contig", "op", "ref_start", "read_start", "seq", "qual", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("k"))
+    at = F.col("read_start") + F.col("k") + 1
+    base = F.upper(F.substring("seq", at, 1))
+    bq = F.ascii(F.substring("qual", at, 1)) - 33
+    is_del = F.col("op") == "D"
+    counted = is_del | (bq >= min_bq)
+    x = per_base.select(
+        "sample", "contig", (F.col("ref_start") + F.col("k")).alias("pos"), F.when(counted, F.when(is_del, F.lit("-")).otherwise(base)).alias("b")
+    ).where(F.col("b").isNotNull())
+
+    def n(code):
+        return F.count_if(F.col("b") == code).cast("long")
+
+    return x.groupBy("sample", "contig", "pos").agg(
+        n("A").alias("a"), n("C").alias("c"), n("G").alias("g"), n("T").alias("t"), n("N").alias("n"), n("-").alias("del")
+    ).where((F.col("a") + F.col("c") + F.col("g") + F.col("t") + F.col("n") + F.col("del")) > 0)
+
+
+def active_regions(piles: DataFrame, padding: int = 100, min_size: int = 100, min_share: float = 0.2, min_alt: int = 2) -> DataFrame:
+    """Positions whose non-reference evidence (bases other than the genome
+    base, plus deletions) reaches ``min_alt`` reads and ``min_share`` of the
+    depth, padded by ``padding`` and merged per sample and contig (gaps and
+    islands over a running maximum in 10 kb-bin-free form: one window per
+    sample and contig over the few active positions).  Regions shorter than
+    ``min_size`` are widened around their centre."""
+    depth = F.col("a") + F.col("c") + F.col("g") + F.col("t") + F.col("n") + F.col("del")
+    ref_count = (
+        F.when(F.col("ref_base") == "A", F.col("a"))
+        .when(F.col("ref_base") == "C", F.col("c"))
+        .when(F.col("ref_base") == "G", F.col("g"))
+        .when(F.col("ref_base") == "T", F.col("t"))
+        .otherwise(F.lit(0))
+    )
+    alt = depth - ref_count
+    act = piles.where((alt >= min_alt) & (alt >= depth * min_share)).select(
+        "sample", "contig", F.greatest(F.col("pos") - padding, F.lit(1)).alias("start"), (F.col("pos") + padding).alias("end")
+    )
+    w = Window.partitionBy("sample", "contig").orderBy("start", "end")
+    prev = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    act = act.withColumn("_new", F.when(prev.isNull() | (F.col("start") > prev + 1), 1).otherwise(0))
+    act = act.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    regions = act.groupBy("sample", "contig", "_island").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("active_positions")
+    )
+    short = F.col("end") - F.col("start") + 1 < min_size
+    centre = F.floor((F.col("start") + F.col("end")) / 2)
+    return regions.select(
+        "sample",
+        "contig",
+        F.when(short, F.greatest(centre - min_size // 2, F.lit(1))).otherwise(F.col("start")).cast("long").alias("start"),
+        F.when(short, F.greatest(centre - min_size // 2, F.lit(1)) + min_size - 1).otherwise(F.col("end")).cast("long").alias("end"),
+        "active_positions",
+    )

@@ -246,3 +246,18 @@ i AS (SELECT *, sum(CASE WHEN prev IS NULL OR start0 > prev THEN 1 ELSE 0 END) O
 SELECT contig, min(start0) AS start0, max("end") AS "end", count(*) AS n_source,
   array_to_string(list_sort(list_distinct(list(name))), ',') AS names
 FROM i GROUP BY contig, island"""
+
+
+def pileup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-base allele and deletion counts of usable reads, with the genome base."""
+    from ..sources.genome import attach_base
+
+    g = genome(spark, folder)
+    piles = ms.pileup(_aln(spark, folder))
+    out = attach_base(piles, g.tiles, g.tile, "contig", "pos", "ref_base")
+    return out.select("sample", "contig", "pos", "ref_base", "a", "c", "g", "t", "n", "del")
+
+
+def active_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded, merged regions of non-reference evidence for local assembly."""
+    return ms.active_regions(pileup(spark, folder))
