@@ -36,13 +36,15 @@ def overlapping_semi(
     contig: str = "contig",
     size: int = DEFAULT_BIN,
     anti: bool = False,
+    left_max_length: int | None = None,
 ) -> DataFrame:
     """Rows of ``left`` overlapping at least one row of ``right`` (or none, with
     ``anti``).  Each left row keeps its multiplicity: it is probed from the bin
     of its start only, and right rows are spread over every bin a
     left row starting there could overlap from (their span widened by the
-    longest left row)."""
-    longest = left.agg(F.max(F.col(left_end) - F.col(left_start) + 1)).first()[0] or 1
+    longest left row).  ``left_max_length`` states that bound (1 for
+    points); otherwise one small aggregate measures it."""
+    longest = left_max_length or left.agg(F.max(F.col(left_end) - F.col(left_start) + 1)).first()[0] or 1
     r = right.select(
         F.col(contig).alias("_r_contig"),
         F.col(right_start).alias("_r_start"),

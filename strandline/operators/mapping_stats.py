@@ -406,3 +406,49 @@ def active_regions(piles: DataFrame, padding: int = 100, min_size: int = 100, mi
         F.when(short, F.greatest(centre - min_size // 2, F.lit(1)) + min_size - 1).otherwise(F.col("end")).cast("long").alias("end"),
         "active_positions",
     )
+
+
+def alignment_summary(aln: DataFrame) -> DataFrame:
+    """Per sample and mate category (``FIRST_OF_PAIR``, ``SECOND_OF_PAIR``,
+    and ``PAIR`` for both, from one ``rollup``): primary reads, aligned
+    reads and bases, mismatch rate (NM minus indel bases, per aligned base),
+    indel rate (indel operations per aligned base), chimera rate (both-mapped
+    pairs with the mate on another contig) and strand balance (share of
+    aligned reads on the forward strand)."""
+    prim = aln.where(is_primary() & ~bit(QC_FAIL))
+    mapped = ~bit(UNMAPPED) & F.col("cigar").isNotNull()
+    ops = cg.ops("cigar")
+    x = prim.select(
+        "sample",
+        F.when(bit(FIRST), F.lit("FIRST_OF_PAIR")).when(bit(SECOND), F.lit("SECOND_OF_PAIR")).otherwise(F.lit("UNPAIRED")).alias("category"),
+        mapped.alias("_mapped"),
+        F.when(mapped, F.aggregate(ops, F.lit(0).cast("long"), lambda acc, o: acc + F.when(o["op"].isin(*cg.ALIGNED_OPS), o["n"]).otherwise(0))).alias("_aligned"),
+        F.when(mapped, F.aggregate(ops, F.lit(0).cast("long"), lambda acc, o: acc + F.when(o["op"].isin("I", "D"), o["n"]).otherwise(0))).alias("_indel_bases"),
+        F.when(mapped, F.size(F.filter(ops, lambda o: o["op"].isin("I", "D")))).alias("_indels"),
+        F.col("tags")["NM"].try_cast("long").alias("_nm"),
+        (mapped & bit(PAIRED) & ~bit(MATE_UNMAPPED) & F.col("mate_contig").isNotNull() & (F.col("mate_contig") != F.col("contig"))).alias("_chimeric"),
+        (mapped & bit(PAIRED) & ~bit(MATE_UNMAPPED)).alias("_both"),
+        (mapped & ~bit(REVERSE)).alias("_forward"),
+    )
+    agg = x.rollup("sample", "category").agg(
+        F.count(F.lit(1)).alias("total_reads"),
+        F.count_if("_mapped").alias("aligned_reads"),
+        F.sum("_aligned").alias("aligned_bases"),
+        F.sum(F.greatest(F.col("_nm") - F.col("_indel_bases"), F.lit(0))).alias("_mismatches"),
+        F.sum("_indels").alias("_indel_ops"),
+        F.count_if("_chimeric").alias("_chim"),
+        F.count_if("_both").alias("_pairs"),
+        F.count_if("_forward").alias("_fwd"),
+    )
+    agg = agg.where(F.col("sample").isNotNull())
+    return agg.select(
+        "sample",
+        F.coalesce(F.col("category"), F.lit("PAIR")).alias("category"),
+        "total_reads",
+        "aligned_reads",
+        F.coalesce("aligned_bases", F.lit(0)).alias("aligned_bases"),
+        F.try_divide(F.col("_mismatches").cast("double"), F.col("aligned_bases")).alias("mismatch_rate"),
+        F.try_divide(F.col("_indel_ops").cast("double"), F.col("aligned_bases")).alias("indel_rate"),
+        F.try_divide(F.col("_chim").cast("double"), F.col("_pairs")).alias("chimera_rate"),
+        F.try_divide(F.col("_fwd").cast("double"), F.col("aligned_reads")).alias("strand_balance"),
+    )

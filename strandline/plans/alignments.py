@@ -261,3 +261,50 @@ def pileup(spark: SparkSession, folder: str) -> DataFrame:
 def active_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Padded, merged regions of non-reference evidence for local assembly."""
     return ms.active_regions(pileup(spark, folder))
+
+
+def _target_pileup(spark: SparkSession, folder: str) -> DataFrame:
+    from ..functions.intervals import overlapping_semi
+
+    piles = pileup(spark, folder).withColumn("_e", F.col("pos"))
+    regions = load(spark, folder, "target_regions").withColumn("_s", F.col("start0") + 1)
+    return overlapping_semi(piles, regions, "pos", "_e", "_s", "end", left_max_length=1).drop("_e")
+
+
+def genotype_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Diploid genotype calls with GT, AD, DP, GQ and PL at every pileup position."""
+    from ..operators import calling
+
+    return calling.genotype_likelihoods(pileup(spark, folder))
+
+
+def reference_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Hom-ref runs inside the target regions compressed into GQ-banded blocks."""
+    from ..operators import calling
+
+    calls = norm_materialize(calling.genotype_likelihoods(_target_pileup(spark, folder)))
+    return calling.reference_blocks(calls)
+
+
+def call_sample_gvcfs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per-sample gVCF records (variant calls and reference blocks) inside
+    the target regions, written partitioned by sample (``gvcf``)."""
+    from ..operators import calling
+
+    base = output_dir(spark, "call_sample_gvcfs", out)
+    calls = norm_materialize(calling.genotype_likelihoods(_target_pileup(spark, folder)))
+    records = calling.gvcf_records(calls, calling.reference_blocks(calls))
+    records.write.mode("overwrite").partitionBy("sample").parquet(f"{base}/gvcf")
+    return spark.read.parquet(f"{base}/gvcf").select("sample", "contig", "pos", "end", "ref", "alts", "call")
+
+
+def norm_materialize(df: DataFrame) -> DataFrame:
+    from ..operators.normalize import materialize
+
+    return materialize(df)
+
+
+def alignment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads, aligned bases, mismatch, indel and chimera rates and strand
+    balance per sample and mate category."""
+    return ms.alignment_summary(_aln(spark, folder))
