@@ -135,3 +135,84 @@ def predict_effects(snvs: DataFrame, segments: DataFrame, bin_size: int = DEFAUL
     return j.withColumn("impact", impact).withColumn(
         "aa_change", F.concat(ref_aa, F.col("_codon_no").cast("string"), alt_aa)
     ).drop("_sc", "_bin", "_vbin", "_codon_no", "_aa_ref", "_aa_alt")
+
+
+def transcript_models(features: DataFrame) -> DataFrame:
+    """One row per transcript (mRNA) with its span, strand, gene and sorted
+    exon and UTR segments (a transcript has a handful, so collecting them
+    per transcript is bounded)."""
+    g = parse_gff(features.dropDuplicates())
+    mrna = g.where(F.col("type") == "mRNA").select(
+        F.col("id").alias("transcript_id"), F.col("parent").alias("gene_id"), "contig", "strand", "start", "end"
+    )
+    parts = g.where(F.col("type").isin("exon", "five_prime_UTR", "three_prime_UTR")).select(
+        F.col("parent").alias("transcript_id"), "type", F.struct(F.col("start").alias("s"), F.col("end").alias("e")).alias("seg")
+    )
+    segs = parts.groupBy("transcript_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("type") == "exon", F.col("seg")))).alias("exons"),
+        F.collect_list(F.when(F.col("type") == "five_prime_UTR", F.col("seg"))).alias("utr5"),
+        F.collect_list(F.when(F.col("type") == "three_prime_UTR", F.col("seg"))).alias("utr3"),
+    )
+    return mrna.join(segs, "transcript_id", "left")
+
+
+def locate_variants(records: DataFrame, models: DataFrame, flank: int = 5000, splice: int = 2, splice_region: int = 8, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Place each record relative to every transcript within ``flank``
+    bases: ``upstream``/``downstream`` (by strand, with distance),
+    ``5_prime_UTR``/``3_prime_UTR``, ``exon`` (with rank in transcript
+    order), ``splice_site`` (intron base within ``splice`` of an exon),
+    ``splice_region`` (within ``splice_region``), ``intron`` (with rank);
+    records near no transcript are ``intergenic``.  Transcript spans widened
+    by the flank are joined to records on ``(contig, bin)``."""
+    from ..functions.intervals import overlap_pairs, overlapping_semi
+
+    m = models.select(
+        F.col("contig").alias("_mc"), "transcript_id", "gene_id", "strand", F.col("start").alias("_ts"), F.col("end").alias("_te"),
+        "exons", "utr5", "utr3",
+        F.greatest(F.col("start") - flank, F.lit(1)).alias("_fs"), (F.col("end") + flank).alias("_fe"),
+    )
+    r = records.withColumn("_p", F.col("pos"))
+    pairs = overlap_pairs(r, m, "pos", "_p", "_fs", "_fe", left_contig="contig", right_contig="_mc", size=bin_size)
+    p = F.col("pos")
+    minus = F.col("strand") == "-"
+    n_ex = F.size("exons")
+    ex_idx = F.array_position(F.transform("exons", lambda e: (p >= e["s"]) & (p <= e["e"])), True)
+    in_utr5 = F.exists("utr5", lambda e: (p >= e["s"]) & (p <= e["e"]))
+    in_utr3 = F.exists("utr3", lambda e: (p >= e["s"]) & (p <= e["e"]))
+    near = F.aggregate(
+        "exons",
+        F.lit(1 << 30).cast("long"),
+        lambda acc, e: F.least(acc, F.when(p < e["s"], e["s"] - p).when(p > e["e"], p - e["e"]).otherwise(F.lit(1 << 30).cast("long"))),
+    )
+    intron_idx = F.size(F.filter("exons", lambda e: e["e"] < p))
+    upstream = F.when(minus, p > F.col("_te")).otherwise(p < F.col("_ts"))
+    before = p < F.col("_ts")
+    after = p > F.col("_te")
+    dist = F.when(before, F.col("_ts") - p).when(after, p - F.col("_te"))
+    location = (
+        F.when(before | after, F.when(upstream, F.lit("upstream")).otherwise(F.lit("downstream")))
+        .when(in_utr5, F.lit("5_prime_UTR"))
+        .when(in_utr3, F.lit("3_prime_UTR"))
+        .when(ex_idx > 0, F.lit("exon"))
+        .when(near <= splice, F.lit("splice_site"))
+        .when(near <= splice_region, F.lit("splice_region"))
+        .otherwise(F.lit("intron"))
+    )
+    rank = (
+        F.when(ex_idx > 0, F.when(minus, n_ex - ex_idx + 1).otherwise(ex_idx))
+        .when(~before & ~after & (n_ex > 0), F.when(minus, n_ex - intron_idx).otherwise(intron_idx))
+    )
+    located = pairs.select(
+        *[c for c in records.columns], "transcript_id", "gene_id", location.alias("location"), rank.cast("int").alias("rank"), dist.cast("long").alias("distance")
+    )
+    spans = models.select("contig", F.greatest(F.col("start") - flank, F.lit(1)).alias("_fs"), (F.col("end") + flank).alias("_fe"))
+    alone = overlapping_semi(r, spans, "pos", "_p", "_fs", "_fe", size=bin_size, anti=True, left_max_length=1)
+    intergenic = alone.select(
+        *records.columns,
+        F.lit(None).cast("string").alias("transcript_id"),
+        F.lit(None).cast("string").alias("gene_id"),
+        F.lit("intergenic").alias("location"),
+        F.lit(None).cast("int").alias("rank"),
+        F.lit(None).cast("long").alias("distance"),
+    )
+    return located.unionByName(intergenic)

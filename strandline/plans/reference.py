@@ -219,3 +219,10 @@ def learned_filter_job(spark: SparkSession, folder: str, out: str | None = None)
     passing = flt.keep_passing(stored)
     passing.write.mode("overwrite").parquet(f"{base}/passing")
     return spark.read.parquet(f"{base}/passing").select("callset", "contig", "pos", "ref", "alt", "mode", "vqslod")
+
+
+def locate_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Location of each split record relative to transcripts within 5 kb."""
+    models = ann.transcript_models(load(spark, folder, "features"))
+    split = norm.split_multiallelic(load(spark, folder, "variant_sites")).select("callset", "contig", "pos", "ref", "alt")
+    return ann.locate_variants(split, models)
