@@ -226,3 +226,43 @@ def locate_variants(spark: SparkSession, folder: str) -> DataFrame:
     models = ann.transcript_models(load(spark, folder, "features"))
     split = norm.split_multiallelic(load(spark, folder, "variant_sites")).select("callset", "contig", "pos", "ref", "alt")
     return ann.locate_variants(split, models)
+
+
+def _cohort_samples(spark: SparkSession, folder: str) -> list[str]:
+    """Sample names of the cohort merge in rank order (one row per sample)."""
+    return [r["sample"] for r in gvcf_sample_map(spark, folder).orderBy("sample_rank").collect()]
+
+
+def combine_gvcfs(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort sites with every sample's call, alleles united and AD/PL remapped."""
+    from ..operators import cohort
+
+    samples = _cohort_samples(spark, folder)
+    gvcf = load(spark, folder, "gvcf_calls").where(F.col("sample").isin(samples))
+    return cohort.combine_gvcfs(gvcf, samples).select("contig", "pos", "ref", "site_alts", "calls")
+
+
+def joint_genotype(spark: SparkSession, folder: str) -> DataFrame:
+    """Jointly genotyped cohort records with QUAL, AC, AN and AF (QUAL >= 30)."""
+    from ..operators import cohort
+
+    combined = norm.materialize(combine_gvcfs(spark, folder))
+    return cohort.joint_genotype(combined)
+
+
+def joint_genotyping_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the samples of the sample map into a cohort store (``store``,
+    Parquet by contig) and genotype it into one cohort VCF (``records`` and
+    ``vcf`` shards)."""
+    from ..operators import cohort
+    from ..sources.vcf import write_vcf
+
+    g = genome(spark, folder)
+    base = output_dir(spark, "joint_genotyping_job", out)
+    combine_gvcfs(spark, folder).write.mode("overwrite").partitionBy("contig").parquet(f"{base}/store")
+    store = spark.read.parquet(f"{base}/store")
+    records = cohort.joint_genotype(store).withColumn("callset", F.lit("cohort"))
+    records.write.mode("overwrite").parquet(f"{base}/records")
+    stored = spark.read.parquet(f"{base}/records")
+    write_vcf(stored, f"{base}/vcf", g.contigs)
+    return stored
