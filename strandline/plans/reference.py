@@ -266,3 +266,35 @@ def joint_genotyping_job(spark: SparkSession, folder: str, out: str | None = Non
     stored = spark.read.parquet(f"{base}/records")
     write_vcf(stored, f"{base}/vcf", g.contigs)
     return stored
+
+
+def incremental_gvcf_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Add newly arrived samples to the cohort store and re-genotype.
+
+    The store keeps each sample's de-duplicated gVCF records in its own
+    partition (``store/sample=<s>``); a ledger (``samples``) lists the
+    samples already stored.  New samples of the sample map are written with
+    dynamic partition overwrite (a restart rewrites only their partitions),
+    then appended to the ledger; earlier samples are never rewritten.  The
+    cohort is then merged from the store and genotyped (``records``)."""
+    from ..operators import cohort
+
+    base = output_dir(spark, "incremental_gvcf_merge", out)
+    ledger = f"{base}/samples"
+    wanted = _cohort_samples(spark, folder)
+    try:
+        stored_names = {r["sample"] for r in spark.read.parquet(ledger).collect()}
+    except Exception as exc:  # first run: no ledger yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        stored_names = set()
+    new = [s for s in wanted if s not in stored_names]
+    if new:
+        fresh = load(spark, folder, "gvcf_calls").where(F.col("sample").isin(new)).dropDuplicates()
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sample").parquet(f"{base}/store")
+        spark.createDataFrame([(s,) for s in new], "sample string").write.mode("append").parquet(ledger)
+    samples = sorted(stored_names | set(new))
+    store = spark.read.parquet(f"{base}/store").where(F.col("sample").isin(samples))
+    combined = norm.materialize(cohort.combine_gvcfs(store, samples))
+    cohort.joint_genotype(combined).write.mode("overwrite").parquet(f"{base}/records")
+    return spark.read.parquet(f"{base}/records")
