@@ -216,3 +216,94 @@ def locate_variants(records: DataFrame, models: DataFrame, flank: int = 5000, sp
         F.lit(None).cast("long").alias("distance"),
     )
     return located.unionByName(intergenic)
+
+
+ANN_FIELDS = (
+    "Allele",
+    "Annotation",
+    "Annotation_Impact",
+    "Gene_Name",
+    "Gene_ID",
+    "Feature_Type",
+    "Feature_ID",
+    "Transcript_BioType",
+    "Rank",
+    "HGVS.c",
+    "HGVS.p",
+    "cDNA.pos",
+    "CDS.pos",
+    "AA.pos",
+    "Distance",
+    "Errors",
+)
+IMPACT_ORDER = ("HIGH", "MODERATE", "LOW", "MODIFIER")
+
+
+def annotation_entries(located: DataFrame, effects: DataFrame) -> DataFrame:
+    """One ANN entry per record (``_rid``) and transcript: the location term
+    (coding terms from ``effects`` for substitutions, frame terms for indels
+    in exons), its impact, and HGVS text (``c.`` on the coding strand and
+    one-letter ``p.`` for substitutions in coding sequence)."""
+    e = effects.select("_rid", "transcript_id", "cds_pos", "codon_ref", "codon_alt", "aa_change", "effect", "impact", "strand")
+    j = located.join(e, ["_rid", "transcript_id"], "left")
+    diff = F.length("alt") - F.length("ref")
+    loc = F.col("location")
+    term = (
+        F.when(F.col("effect").isNotNull(), F.col("effect"))
+        .when(loc == "exon", F.when(diff % 3 != 0, F.lit("frameshift_variant")).when(diff > 0, F.lit("inframe_insertion")).when(diff < 0, F.lit("inframe_deletion")).otherwise(F.lit("exon_variant")))
+        .when(loc == "upstream", F.lit("upstream_gene_variant"))
+        .when(loc == "downstream", F.lit("downstream_gene_variant"))
+        .when(loc == "intron", F.lit("intron_variant"))
+        .when(loc == "splice_site", F.lit("splice_site_variant"))
+        .when(loc == "splice_region", F.lit("splice_region_variant"))
+        .when(loc == "5_prime_UTR", F.lit("5_prime_UTR_variant"))
+        .when(loc == "3_prime_UTR", F.lit("3_prime_UTR_variant"))
+        .otherwise(F.lit("intergenic_region"))
+    )
+    impact = (
+        F.when(F.col("impact").isNotNull(), F.col("impact"))
+        .when(term.isin("frameshift_variant", "splice_site_variant"), F.lit("HIGH"))
+        .when(term.isin("inframe_insertion", "inframe_deletion", "exon_variant"), F.lit("MODERATE"))
+        .when(term == "splice_region_variant", F.lit("LOW"))
+        .otherwise(F.lit("MODIFIER"))
+    )
+    coding_alt = F.when(F.col("strand") == "-", complement(F.col("alt"))).otherwise(F.upper("alt"))
+    coding_ref = F.when(F.col("strand") == "-", complement(F.col("ref"))).otherwise(F.upper("ref"))
+    hgvs_c = F.when(F.col("cds_pos").isNotNull(), F.concat(F.lit("c."), F.col("cds_pos").cast("string"), coding_ref, F.lit(">"), coding_alt)).otherwise(F.lit(""))
+    hgvs_p = F.when(F.col("aa_change").isNotNull(), F.concat(F.lit("p."), F.col("aa_change"))).otherwise(F.lit(""))
+    fields = [
+        F.col("alt"),
+        term,
+        impact,
+        F.coalesce(F.col("gene_id"), F.lit("")),
+        F.coalesce(F.col("gene_id"), F.lit("")),
+        F.when(F.col("transcript_id").isNotNull(), F.lit("transcript")).otherwise(F.lit("intergenic_region")),
+        F.coalesce(F.col("transcript_id"), F.lit("")),
+        F.when(F.col("transcript_id").isNotNull(), F.lit("protein_coding")).otherwise(F.lit("")),
+        F.coalesce(F.col("rank").cast("string"), F.lit("")),
+        hgvs_c,
+        hgvs_p,
+        F.lit(""),
+        F.coalesce(F.col("cds_pos").cast("string"), F.lit("")),
+        F.coalesce(F.floor((F.col("cds_pos") + 2) / 3).cast("string"), F.lit("")),
+        F.coalesce(F.col("distance").cast("string"), F.lit("")),
+        F.lit(""),
+    ]
+    order = F.array_position(F.array(*[F.lit(x) for x in IMPACT_ORDER]), impact)
+    return j.select("_rid", order.alias("_order"), F.coalesce(F.col("transcript_id"), F.lit("")).alias("_tid"), F.concat_ws("|", *fields).alias("entry"))
+
+
+def collect_annotations(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """``ann``: every entry of a record, most severe first (then transcript)."""
+    per = entries.groupBy("_rid").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_order", "_tid", "entry"))), lambda e: e["entry"]), ",").alias("ann")
+    )
+    return records.join(per, "_rid", "left")
+
+
+def split_annotation(df: DataFrame, ann: str = "ann") -> DataFrame:
+    """Replace ``ann`` with the sixteen fields of its first annotation
+    (missing fields are empty strings)."""
+    first = F.split(F.coalesce(F.split(F.col(ann), ",").getItem(0), F.lit("")), r"\|")
+    cols = [F.coalesce(F.get(first, i), F.lit("")).alias(name) for i, name in enumerate(ANN_FIELDS)]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c != ann], *cols)

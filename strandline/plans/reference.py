@@ -298,3 +298,52 @@ def incremental_gvcf_merge(spark: SparkSession, folder: str, out: str | None = N
     combined = norm.materialize(cohort.combine_gvcfs(store, samples))
     cohort.joint_genotype(combined).write.mode("overwrite").parquet(f"{base}/records")
     return spark.read.parquet(f"{base}/records")
+
+
+def annotated_records(spark: SparkSession, folder: str, records: DataFrame) -> DataFrame:
+    """Split records with ``ann``: location and coding effects against the
+    effect database, collected most severe first."""
+    features = load(spark, folder, "features")
+    keyed = norm.materialize(records.withColumn("_rid", F.monotonically_increasing_id()))
+    models = ann.transcript_models(features)
+    located = ann.locate_variants(keyed.select("_rid", "contig", "pos", "ref", "alt"), models)
+    segs = ann.segment_offsets(features, transcripts(spark, folder))
+    snvs = keyed.select("_rid", "contig", "pos", "ref", "alt").where(F.upper("ref").rlike("^[ACGT]$") & F.upper("alt").rlike("^[ACGT]$"))
+    effects = ann.predict_effects(snvs, segs)
+    return ann.collect_annotations(keyed, ann.annotation_entries(located, effects))
+
+
+def annotate_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each split record with its ANN text: all annotations, most severe first."""
+    split = norm.split_multiallelic(load(spark, folder, "variant_sites"))
+    return annotated_records(spark, folder, split).select("callset", "contig", "pos", "ref", "alt", "ann")
+
+
+def split_annotation(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported site table with ANN replaced by its first annotation's sixteen fields."""
+    passing = vjobs.passing_split_records(spark, folder)
+    annotated = annotated_records(spark, folder, passing)
+    return ann.split_annotation(annotated.select("callset", "contig", "pos", "ref", "alt", "type", "ann"))
+
+
+def annotate_variants_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Annotate the passing normalised variants and write the wide per-site
+    table of each call set (site columns, the sixteen annotation columns,
+    then ``<sample>.<FIELD>``) as tab-separated text (``wide/<callset>``).
+    Returns the annotated site rows."""
+    from ..operators import reports
+    from ..sources.vcf import callset_samples
+
+    base = output_dir(spark, "annotate_variants_job", out)
+    _, passing = vjobs.filtered_records(spark, folder)
+    annotated = annotated_records(spark, folder, passing)
+    annotated.write.mode("overwrite").parquet(f"{base}/annotated")
+    stored = spark.read.parquet(f"{base}/annotated")
+    for callset, names in sorted(callset_samples(stored).items()):
+        part = reports.sample_columns(stored.where(F.col("callset") == callset))
+        cols = [F.col("contig").alias("CHROM"), F.col("pos").alias("POS"), F.col("ref").alias("REF"), F.col("alt").alias("ALT"), F.col("type").alias("TYPE"), "ann"]
+        for i, name in enumerate(names):
+            s = F.get(F.col("samples"), i)
+            cols += [s[f.lower()].alias(f"{name}.{f}") for f in reports.CALL_FIELDS]
+        write_tsv(ann.split_annotation(part.select(*cols)), f"{base}/wide/{callset}")
+    return ann.split_annotation(stored.select("callset", "contig", "pos", "ref", "alt", "type", "ann"))
