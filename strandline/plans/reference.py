@@ -347,3 +347,11 @@ def annotate_variants_job(spark: SparkSession, folder: str, out: str | None = No
             cols += [s[f.lower()].alias(f"{name}.{f}") for f in reports.CALL_FIELDS]
         write_tsv(ann.split_annotation(part.select(*cols)), f"{base}/wide/{callset}")
     return ann.split_annotation(stored.select("callset", "contig", "pos", "ref", "alt", "type", "ann"))
+
+
+def seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate loci of every read from k-mer seeds shared with the genome."""
+    from ..operators.genome_prep import seed_candidates as candidates
+
+    reads = fastq.valid_reads(load(spark, folder, "fastq_files"), load(spark, folder, "reads"))
+    return candidates(reads, seed_table(spark, folder))
