@@ -308,3 +308,24 @@ def alignment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reads, aligned bases, mismatch, indel and chimera rates and strand
     balance per sample and mate category."""
     return ms.alignment_summary(_aln(spark, folder))
+
+ADD_MATE_TAGS_SQL = """WITH a AS (SELECT DISTINCT ON (sample, line_no) *, (flag & 2304) = 0 AS prim FROM alignments),
+t AS (
+  SELECT sample, qname,
+    count_if(prim) AS np,
+    count_if(prim AND (flag & 64) <> 0) AS n1,
+    count_if(prim AND (flag & 128) <> 0) AS n2,
+    first(struct_pack(flag := flag, cigar := cigar, mapq := mapq)) FILTER (WHERE prim AND (flag & 64) <> 0) AS r1,
+    first(struct_pack(flag := flag, cigar := cigar, mapq := mapq)) FILTER (WHERE prim AND (flag & 128) <> 0) AS r2
+  FROM a GROUP BY sample, qname
+),
+j AS (
+  SELECT a.sample, a.line_no,
+    a.prim AND t.np = 2 AND t.n1 = 1 AND t.n2 = 1 AND (((a.flag & 64) <> 0) <> ((a.flag & 128) <> 0)) AS valid,
+    CASE WHEN (a.flag & 64) <> 0 THEN t.r2 ELSE t.r1 END AS mate
+  FROM a JOIN t ON a.sample = t.sample AND a.qname = t.qname
+)
+SELECT sample, line_no,
+  CASE WHEN valid AND (mate.flag & 4) = 0 THEN mate.cigar END AS mc,
+  CASE WHEN valid AND (mate.flag & 4) = 0 THEN CAST(mate.mapq AS VARCHAR) END AS mq
+FROM j"""

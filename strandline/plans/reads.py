@@ -263,3 +263,37 @@ RAW_READ_STATS_SQL = f"""WITH {FILE_STATS_CTE}
 SELECT sample AS id, CAST(sum(num_seqs) AS BIGINT) AS reads_raw_total, min(min_len) AS reads_raw_len_min,
   avg(avg_len) AS reads_raw_len_avg, max(max_len) AS reads_raw_len_max
 FROM file_stats GROUP BY sample"""
+
+VALID_READS_CTE = f"""{MANIFEST_CTE},
+distinct_reads AS (SELECT DISTINCT ON (file_id, record_no) * FROM reads),
+valid AS (
+  SELECT m.sample, m.mate, r.file_id, r.record_no, r.header, upper(r.seq) AS seq, r.qual,
+    regexp_replace(split_part(regexp_replace(r.header, '^@', ''), ' ', 1), '/[12]$', '') AS read_id
+  FROM distinct_reads r JOIN manifest m ON m.file_id = r.file_id
+  WHERE m.sample IS NOT NULL AND r.seq IS NOT NULL AND r.qual IS NOT NULL
+    AND length(r.qual) = length(r.seq) AND regexp_full_match(r.seq, '[ACGTNacgtn]*')
+)"""
+
+READ_QUALITY_REPORT_SQL = rf"""WITH {VALID_READS_CTE}
+SELECT sample, count(*) AS reads, sum(length(seq)) AS bases,
+  sum(length(regexp_replace(qual, '[!-4]', '', 'g'))) AS q20_bases,
+  sum(length(regexp_replace(qual, '[!->]', '', 'g'))) AS q30_bases,
+  sum(length(seq) - length(regexp_replace(seq, '[GC]', '', 'g'))) / sum(length(seq)) AS gc_content,
+  count_if(regexp_matches(header, '^\S*\s+[^:]*:Y')) AS failed_filter
+FROM valid GROUP BY sample"""
+
+PAIR_READS_SQL = f"""WITH {VALID_READS_CTE},
+m1 AS (SELECT sample, read_id, file_id AS file_id1, record_no AS record_no1, seq AS seq1, qual AS qual1 FROM valid WHERE mate = 1),
+m2 AS (SELECT sample, read_id, file_id AS file_id2, record_no AS record_no2, seq AS seq2, qual AS qual2 FROM valid WHERE mate = 2)
+SELECT coalesce(m1.sample, m2.sample) AS sample, coalesce(m1.read_id, m2.read_id) AS read_id,
+  file_id1, record_no1, seq1, qual1, file_id2, record_no2, seq2, qual2
+FROM m1 FULL OUTER JOIN m2 ON m1.sample = m2.sample AND m1.read_id = m2.read_id"""
+
+FILTER_READS_SQL = f"""WITH {VALID_READS_CTE}
+SELECT file_id, record_no, reason IS NULL AS passed, reason FROM (
+  SELECT file_id, record_no,
+    CASE WHEN (length(qual) - length(regexp_replace(qual, '[!-/]', '', 'g'))) * 100 > length(seq) * 40 THEN 'low_quality'
+         WHEN length(seq) - length(replace(seq, 'N', '')) > 5 THEN 'too_many_n'
+         WHEN length(seq) < 15 THEN 'too_short' END AS reason
+  FROM valid
+)"""

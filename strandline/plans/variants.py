@@ -330,3 +330,12 @@ tagged AS (
 HARD_FILTER_SQL = f"WITH {HARD_FILTER_CTE} SELECT * FROM tagged"
 
 KEEP_PASSING_SQL = f"WITH {HARD_FILTER_CTE} SELECT callset, contig, pos, ref, alts, type FROM tagged WHERE len(filters) = 0"
+
+CHECK_REF_SQL = """WITH g AS (
+  SELECT contig, string_agg(upper(seq), '' ORDER BY tile_start) AS s
+  FROM (SELECT DISTINCT ON (contig, tile_start) * FROM genome_tiles) GROUP BY contig
+)
+SELECT v.callset, v.contig, v.pos, v.ref,
+  coalesce(substr(g.s, v.pos, length(v.ref)), '') AS genome_ref,
+  upper(v.ref) = coalesce(substr(g.s, v.pos, length(v.ref)), '') AS ref_ok
+FROM variant_sites v LEFT JOIN g ON g.contig = v.contig"""

@@ -27,6 +27,11 @@ CASES = [
     (variants.select_variants, variants.SELECT_VARIANTS_SQL),
     (variants.hard_filter, variants.HARD_FILTER_SQL),
     (variants.keep_passing, variants.KEEP_PASSING_SQL),
+    (reads.read_quality_report, reads.READ_QUALITY_REPORT_SQL),
+    (reads.pair_reads, reads.PAIR_READS_SQL),
+    (reads.filter_reads, reads.FILTER_READS_SQL),
+    (alignments.add_mate_tags, alignments.ADD_MATE_TAGS_SQL),
+    (variants.check_ref, variants.CHECK_REF_SQL),
 ]
 
 
