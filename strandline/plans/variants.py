@@ -339,3 +339,25 @@ SELECT v.callset, v.contig, v.pos, v.ref,
   coalesce(substr(g.s, v.pos, length(v.ref)), '') AS genome_ref,
   upper(v.ref) = coalesce(substr(g.s, v.pos, length(v.ref)), '') AS ref_ok
 FROM variant_sites v LEFT JOIN g ON g.contig = v.contig"""
+
+TO_LONG_SQL = """SELECT callset, contig, pos, ref, alts, c.sample AS sample_name,
+  CASE WHEN c.gt IS NULL THEN NULL
+       WHEN coalesce(c.phased, false) THEN array_to_string(
+         list_transform(c.gt, lambda a: CASE WHEN a < 0 THEN '.' WHEN a = 0 THEN ref ELSE coalesce(alts[a], '.') END), '|')
+       ELSE array_to_string(
+         list_transform(c.gt, lambda a: CASE WHEN a < 0 THEN '.' WHEN a = 0 THEN ref ELSE coalesce(alts[a], '.') END), '/') END AS gt,
+  CASE WHEN c.ad IS NULL THEN NULL ELSE array_to_string(c.ad, ',') END AS ad,
+  c.dp AS dp, c.gq AS gq, c.pgt AS pgt, c.pid AS pid,
+  CASE WHEN c.pl IS NULL THEN NULL ELSE array_to_string(c.pl, ',') END AS pl,
+  c.ps AS ps
+FROM (SELECT *, unnest(calls) AS c FROM variant_sites)"""
+
+COHORT_ALLELE_FREQUENCY_SQL = """WITH s AS (SELECT *, unnest(generate_series(1, len(alts))) AS k FROM variant_sites),
+c AS (
+  SELECT callset, contig, pos, ref, alts[k] AS alt,
+    CAST(coalesce(list_sum(list_transform(calls, lambda c: coalesce(len(list_filter(c.gt, lambda a: a = k)), 0))), 0) AS BIGINT) AS ac,
+    CAST(coalesce(list_sum(list_transform(calls, lambda c: coalesce(len(list_filter(c.gt, lambda a: a <> -1)), 0))), 0) AS BIGINT) AS an,
+    TRY_CAST(string_split(info['AF'], ',')[k] AS DOUBLE) AS info_af
+  FROM s
+)
+SELECT callset, contig, pos, ref, alt, ac, an, CASE WHEN an > 0 THEN ac / an END AS af, info_af FROM c"""

@@ -32,6 +32,8 @@ CASES = [
     (reads.filter_reads, reads.FILTER_READS_SQL),
     (alignments.add_mate_tags, alignments.ADD_MATE_TAGS_SQL),
     (variants.check_ref, variants.CHECK_REF_SQL),
+    (variants.to_long, variants.TO_LONG_SQL),
+    (variants.cohort_allele_frequency, variants.COHORT_ALLELE_FREQUENCY_SQL),
 ]
 
 
