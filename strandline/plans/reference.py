@@ -355,3 +355,18 @@ def seed_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
     reads = fastq.valid_reads(load(spark, folder, "fastq_files"), load(spark, folder, "reads"))
     return candidates(reads, seed_table(spark, folder))
+
+GVCF_COVERAGE_GAPS_SQL = """WITH t AS (SELECT DISTINCT ON (contig, tile_start) contig, length(seq) AS n FROM genome_tiles),
+len AS (SELECT contig, CAST(sum(n) AS BIGINT) AS length FROM t GROUP BY contig),
+r AS (SELECT DISTINCT sample, contig, pos, "end" FROM gvcf_calls WHERE contig IN (SELECT contig FROM len)),
+w AS (SELECT r.sample, r.contig, r.pos, r."end", l.length,
+        coalesce(max(r."end") OVER (PARTITION BY r.sample, r.contig ORDER BY r.pos, r."end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prev
+      FROM r JOIN len l ON l.contig = r.contig),
+inner_gaps AS (SELECT sample, contig, prev + 1 AS gap_start, least(pos - 1, length) AS gap_end FROM w WHERE pos > prev + 1),
+tail AS (SELECT sample, contig, max("end") + 1 AS gap_start, any_value(length) AS gap_end
+         FROM w GROUP BY sample, contig HAVING max("end") < any_value(length)),
+s AS (SELECT DISTINCT sample FROM gvcf_calls),
+empty AS (SELECT s.sample, l.contig, 1 AS gap_start, l.length AS gap_end FROM s CROSS JOIN len l
+          WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.sample = s.sample AND r.contig = l.contig)),
+gaps AS (SELECT * FROM inner_gaps UNION ALL SELECT * FROM tail UNION ALL SELECT * FROM empty)
+SELECT sample, contig, gap_start, gap_end, gap_end - gap_start + 1 AS length FROM gaps WHERE gap_end >= gap_start"""

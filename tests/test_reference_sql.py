@@ -34,6 +34,7 @@ CASES = [
     (variants.check_ref, variants.CHECK_REF_SQL),
     (variants.to_long, variants.TO_LONG_SQL),
     (variants.cohort_allele_frequency, variants.COHORT_ALLELE_FREQUENCY_SQL),
+    (reference.gvcf_coverage_gaps, reference.GVCF_COVERAGE_GAPS_SQL),
 ]
 
 
