@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm import codes, mixing, sharding, tokens
+from strandline.llm import codes, mixing, sharding, tokens, toxicity
 from strandline.session import run_dir
 from strandline.sources.tables import load
 
@@ -50,3 +50,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     among 25."""
     placed = sharding.shard_documents(load(spark, folder, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document.  One in five documents is held
+    out: their labels teach nothing."""
+    docs = load(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    field = toxicity.fit_labels(docs, load(spark, folder, "labels").where(fold != 0))
+    scored = toxicity.score_documents(docs, field).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
