@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as features.
-STEMS = (3, 4, 5, 6)
+STEMS = (3, 4, 5, 6, 7, 8)
 #: Labelled documents of either class that the field learns from, and the
 #: longest text among them.
 SAMPLE_DOCS = 3_000
