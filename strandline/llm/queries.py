@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm import codes, mixing, sharding, tokens, toxicity
+from strandline.llm import codes, mixing, neardup, sharding, tokens, toxicity
 from strandline.session import run_dir
 from strandline.sources.tables import load
 
@@ -60,3 +60,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     field = toxicity.fit_labels(docs, load(spark, folder, "labels").where(fold != 0))
     scored = toxicity.score_documents(docs, field).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    found = neardup.near_duplicates(load(spark, folder, "documents"), words=3, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
