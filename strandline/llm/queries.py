@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm import codes, mixing, neardup, sharding, tokens, toxicity
+from strandline.llm import codes, mixing, neardup, sharding, surrogates, tokens, toxicity, vectors
 from strandline.session import run_dir
 from strandline.sources.tables import load
 
@@ -66,3 +66,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     found = neardup.near_duplicates(load(spark, folder, "documents"), words=3, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    rows = load(spark, folder, "embeddings")
+    return vectors.nearest(rows, rows.where(F.col("vec_id") % 100 == 0))
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector."""
+    rows = load(spark, folder, "embeddings")
+    return vectors.best_products(rows, rows.where(F.col("vec_id") % 50 == 0))
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with surrogates for personal data and secrets.  The key
+    is the one of the variable SURROGATE_KEY."""
+    docs = load(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
