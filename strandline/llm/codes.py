@@ -95,9 +95,9 @@ def write_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_
         coder, part, number = _file_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(1)
             for a, b in by_size(texts):
-                coded = [x + end for x in coder(texts[a:b])]
+                coded = [x + end for x in coder(texts.slice(a, b - a).to_pylist())]
                 lengths = [len(x) // 4 for x in coded]
                 levels = pack(np.frombuffer(b"".join(coded), "<u4"))
                 rows = {"part": [part], "segment": [number], "ids": [batch.column(0).slice(a, b - a).to_pylist()], "lengths": [lengths], "n_tokens": [sum(lengths)], "levels": [levels]}

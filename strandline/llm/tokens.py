@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +30,9 @@ LOOK_AHEAD = 4
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 #: Encoded words that a task keeps.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 #: Characters encoded before a task passes its results on.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 #: A space before a visible character always starts a pre-token.
 WORD_START = re.compile(r" (?=\S)")
 
@@ -84,14 +85,14 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
-def by_size(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Runs of ``texts`` of about BATCH_CHARS characters."""
-    start = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= BATCH_CHARS:
+def by_size(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs of ``texts`` of about BATCH_CHARS bytes."""
+    start = size = 0
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        size += length
+        if size >= BATCH_CHARS:
             yield start, i + 1
-            start, chars = i + 1, 0
+            start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
 
@@ -103,9 +104,9 @@ def _encode_pieces(pieces: DataFrame, path: str, pattern: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _rank_encoder(path, pattern)
         for batch in batches:
-            texts = batch.column(len(kept)).to_pylist()
+            texts = batch.column(len(kept))
             for start, end in by_size(texts):
-                coded = coder(texts[start:end])
+                coded = coder(texts.slice(start, end - start).to_pylist())
                 ends = np.cumsum([0, *(len(x) // 4 for x in coded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(start, end - start) for i in range(len(kept))), ids], [*kept, "ids"])
