@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm import codes, mixing, neardup, sharding, surrogates, tokens, toxicity, vectors
+from strandline.llm import codes, mixing, neardup, repeats, sharding, surrogates, tokens, toxicity, vectors
 from strandline.session import run_dir
 from strandline.sources.tables import load
 
@@ -85,3 +85,12 @@ def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     is the one of the variable SURROGATE_KEY."""
     docs = load(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     return surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that also
+    start earlier."""
+    cut = repeats.remove_repeats(load(spark, folder, "documents"))
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans"
+    )
