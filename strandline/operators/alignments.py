@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from ..functions import cigar as cg
 from ..functions.quality import sum_at_least
 from ..sources.genome import Contig, contig_index, contig_length
@@ -354,10 +355,14 @@ def rank_in_order(df: DataFrame, group: str, keys: list[Column], partitions: int
     x = x.repartitionByRange(partitions, group, *names).sortWithinPartitions(group, *names)
     x = x.withColumn("_mid", F.monotonically_increasing_id())
     x = x.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_loc", F.col("_mid").bitwiseAND((1 << 33) - 1))
+    # Range bounds are sampled anew in each run, so places and counts must come
+    # from one stored copy.
+    shared_dir(df.sparkSession)
+    x = x.checkpoint()
     stats = x.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_min"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = x.join(F.broadcast(stats), ["_pid", group])
+    out = x.join(stats, ["_pid", group])
     return out.withColumn("sort_rank", (F.col("_before") + F.col("_loc") - F.col("_min") + 1).cast("long")).drop(
         "_mid", "_pid", "_loc", "_n", "_min", "_before", *names
     )

@@ -309,13 +309,14 @@ def insert_size_metrics(hist: DataFrame) -> DataFrame:
     )
     x = hist.join(med, g).join(mad, g)
     x = x.where(F.col("insert_size") <= F.col("median") + 10 * F.col("mad"))
+    away = F.col("insert_size") - F.col("median").cast("double")
     moments = x.groupBy(*g).agg(
         F.sum("count").alias("_n"),
-        F.sum(F.col("count") * F.col("insert_size")).alias("_s1"),
-        F.sum(F.col("count") * F.col("insert_size") * F.col("insert_size")).alias("_s2"),
+        F.sum(F.col("count") * away).alias("_s1"),
+        F.sum(F.col("count") * away * away).alias("_s2"),
     )
     out = basic.join(med, g).join(mad, g).join(moments, g, "left")
-    mean = F.col("_s1") / F.col("_n")
+    mean = F.col("median") + F.col("_s1") / F.col("_n")
     var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n")) / (F.col("_n") - 1)
     return out.select(
         *g,
