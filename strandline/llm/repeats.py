@@ -4,8 +4,9 @@ A passage of ``length`` bytes that occurs again anywhere later is removed there.
 Equal passages contain the same smallest gram (by hash), so passages meet by
 that gram: grams that occur once rule out almost all text, and the others decide
 which task sees a stretch of text.  Stretches that are equal as a whole are
-settled by an aggregate.  For the rest, each task builds the suffix array of its
-stretches by a difference cover: it sorts and names triples at two of every
+settled by an aggregate over their digests.  Only one copy of each of the others
+travels as text, and each task builds the suffix array of its stretches by a
+difference cover: it sorts and names triples at two of every
 three places, names triples of names until a name covers a passage, merges the
 remaining suffixes in, and compares neighbours.
 """
@@ -13,7 +14,8 @@ remaining suffixes in, and compares neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.session import shared_dir
+from strandline.session import run_dir
 
 LENGTH = 100
 GRAM = 32
-#: Bits of the map of repeated grams that tasks get; it bounds its size.  A
-#: full map rules out less text, but loses no passage.
+#: Bits of the maps that tasks get, of repeated grams and of stretches to
+#: compare; it bounds their size.  A full map rules out less text, but loses no
+#: passage.
 MAP_BITS = 2**27
 #: Bytes of the stretches that a task sorts at a time.
 BLOCK_BYTES = 3_000_000
@@ -43,11 +46,11 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - span)], values[width - span :]) if span < width else values
 
 
-def grams(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest gram hash of each passage, and the hashes at all places
-    where a gram is the smallest of some passage."""
+def grams(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The smallest gram hash of each passage, all places where a gram is the
+    smallest of some passage, and the hashes there."""
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = (np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(29)
     span = 1
@@ -61,7 +64,47 @@ def grams(data: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarr
     least = _slide(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     reached = _slide(np.concatenate([edge, least, edge]), width, np.maximum)
-    return least, hashes[hashes == reached]
+    places = np.flatnonzero(hashes == reached)
+    return least.view(np.int64), places, hashes[places].view(np.int64)
+
+
+def stretches(data: bytes, known: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of passages with the same smallest gram, where the map
+    ``known`` has that gram: the gram, the first byte, the end, and whether the
+    gram occurs more than once there.  Only then can a run repeat a passage
+    within itself."""
+    least, places, hashes = grams(data, length, gram)
+    cuts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]])) if len(least) else np.zeros(1, np.int64)
+    values = least[cuts[:-1]]
+    hit = np.flatnonzero(_has(known, values))
+    values, starts, ends = values[hit], cuts[hit], cuts[hit + 1] + length - 1
+    distinct, number = np.unique(hashes, return_inverse=True)
+    keys = np.sort((number << 32) | places)
+    own = np.searchsorted(distinct, values) << 32
+    times = np.searchsorted(keys, own | (ends - gram + 1)) - np.searchsorted(keys, own | starts)
+    return values, starts, ends, times > 1
+
+
+def _bit_map(keys: DataFrame) -> np.ndarray:
+    """A map with the bit of each value of a table's only column, in words of
+    32 bits."""
+    bit = keys.select(F.pmod(F.col(keys.columns[0]), F.lit(MAP_BITS)).alias("bit"))
+    one = F.expr("shiftleft(1L, cast(bit % 32 as int))")
+    words = bit.groupBy(F.shiftright("bit", 5).cast("int").alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    table = np.zeros(MAP_BITS // 32, np.uint32)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
+    return table
+
+
+def _together(batches: Iterator[pa.RecordBatch], number: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows with up to ``number`` batches joined into one."""
+    while some := list(islice(batches, number)):
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+
+def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys % MAP_BITS
+    return (table[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
@@ -140,54 +183,57 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = MOST_STRET
     start earlier, in a document of a smaller id or further left in the same.
     Spans of a document may touch and overlap.  ``docs`` has ``doc`` and
     ``text``."""
-    spark = docs.sparkSession
-    shared_dir(spark)
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                found = [grams(t.encode(), length)[1] for t in batch.column(0).slice(start, 200).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["gram"])
+                found = [grams(t.encode(), length)[2] for t in batch.column(0).slice(start, 200).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["gram"])
 
-    # Repeated grams as bits of a map, in words of 32.
     again = docs.select("text").mapInArrow(smallest, "gram long").groupBy("gram").count().where("count > 1")
-    bit = again.select(F.pmod("gram", F.lit(MAP_BITS)).alias("bit"))
-    words = bit.groupBy(F.shiftright("bit", 5).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).toArrow()
-    table = np.zeros(MAP_BITS // 32, np.uint32)
-    table[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
-    shared = spark.sparkContext.broadcast(table)
+    repeated = spark.sparkContext.broadcast(_bit_map(again.select("gram")))
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, names = shared.value, ["gram", "doc", "start", "stretch"]
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data = text.as_py().encode()
+                values, starts, ends, twice = stretches(data, repeated.value, length)
+                if len(values):
+                    marks = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist())]
+                    columns = [pa.array(values), pa.array([doc] * len(values), pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(twice), pa.array(marks, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["gram", "doc", "start", "end", "twice", "digest"])
+
+    marked = docs.select("doc", "text").mapInArrow(lambda batches: _together(digests(batches)), "gram long, doc long, start int, end int, twice boolean, digest binary")
+    held = stored(marked, "stretches")
+    place = F.struct("doc", "start")
+    firsts = stored(held.groupBy("gram", "digest").agg(F.min(place).alias("first"), F.max("twice").alias("twice")), "firsts")
+    copies = held.join(firsts.drop("twice"), ["gram", "digest"]).where(place > F.col("first")).select("doc", "start", "end")
+
+    # Different stretches of a gram are compared as text, and so is one that
+    # may repeat within itself.
+    number = firsts.groupBy("gram").agg(F.count("*").alias("number"), F.max("twice").alias("twice")).where("number > 1 or twice")
+    unsettled = stored(firsts.drop("twice").join(number, "gram").select("gram", "first.doc", "first.start", "number"), "unsettled")
+    wanted = spark.sparkContext.broadcast(_bit_map(unsettled.select(F.expr("gram ^ doc ^ shiftleft(cast(start as long), 12)"))))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 200):
-                rows: list[tuple[int, int, int, bytes]] = []
-                part = batch.slice(begin, 200)
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    data = text.encode()
-                    least, _ = grams(data, length)
-                    if not len(least):
-                        continue
-                    cuts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
-                    values = least[cuts[:-1]]
-                    place = values.view(np.int64) % MAP_BITS
-                    hit = np.flatnonzero(known[place >> 5] >> (place & 31).astype(np.uint32) & 1)
-                    rows += [(g, doc, a, data[a : b + length - 1]) for g, a, b in zip(values.view(np.int64)[hit].tolist(), cuts[hit].tolist(), cuts[hit + 1].tolist())]
-                columns = zip(*rows) if rows else ([], [], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names)
-
-    held = docs.select("doc", "text").mapInArrow(stretches, "gram long, doc long, start int, stretch binary").checkpoint()
-    firsts = held.groupBy("gram", "stretch").agg(F.min(F.struct("doc", "start")).alias("first")).checkpoint()
-    copies = (
-        held.join(firsts, ["gram", "stretch"])
-        .where(F.struct("doc", "start") > F.col("first"))
-        .select("doc", "start", (F.col("start") + F.length("stretch")).cast("int").alias("end"))
-    )
-
-    # A gram with a single stretch can still repeat within it.
-    number = firsts.groupBy("gram").agg(F.count("*").alias("number"), F.max(F.length("stretch")).alias("longest"))
-    open_grams = number.where((F.col("number") > 1) | (F.col("longest") > length))
-    rest = firsts.join(open_grams, "gram").select("gram", "first.doc", "first.start", "stretch", "number")
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data = text.as_py().encode()
+                values, starts, ends, _ = stretches(data, repeated.value, length)
+                hit = _has(wanted.value, values ^ doc ^ (starts << 12))
+                if hit.any():
+                    parts = [data[a:b] for a, b in zip(starts[hit].tolist(), ends[hit].tolist())]
+                    columns = [pa.array(values[hit]), pa.array([doc] * len(parts), pa.int64()), pa.array(starts[hit], pa.int32()), pa.array(parts, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["gram", "doc", "start", "stretch"])
+
+    found = docs.select("doc", "text").mapInArrow(lambda batches: _together(texts(batches)), "gram long, doc long, start int, stretch binary")
+    # Rows that repeat an id may bring the same stretch of the same place twice.
+    rest = stored(found.join(unsettled, ["gram", "doc", "start"]).dropDuplicates(["gram", "doc", "start", "stretch"]), "texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def settle(rows: pd.DataFrame) -> pd.DataFrame:
