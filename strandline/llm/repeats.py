@@ -32,7 +32,7 @@ GRAM = 32
 #: passage.
 MAP_BITS = 2**27
 #: Bytes of the stretches that a task sorts at a time.
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_500_000
 #: Different stretches of one gram that a task takes; those of more common
 #: grams are compared passage by passage in an aggregate.
 MOST_STRETCHES = 20_000
@@ -78,6 +78,9 @@ def stretches(data: bytes, known: np.ndarray, length: int = LENGTH, gram: int =
     values = least[cuts[:-1]]
     hit = np.flatnonzero(_has(known, values))
     values, starts, ends = values[hit], cuts[hit], cuts[hit + 1] + length - 1
+    ordered = np.sort(hashes)
+    if not len(hit) or not (ordered[1:] == ordered[:-1]).any():
+        return values, starts, ends, np.zeros(len(hit), bool)
     distinct, number = np.unique(hashes, return_inverse=True)
     keys = np.sort((number << 32) | places)
     own = np.searchsorted(distinct, values) << 32
@@ -107,6 +110,15 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
 
 
+def _named(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, and their ranks from 1; equal keys share one."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    names = np.empty(len(keys), np.uint64)
+    names[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)])
+    return order, names
+
+
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     """All places of ``data`` in the order of the suffixes there, by
     ``length`` bytes at least."""
@@ -117,19 +129,24 @@ def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     # Names of triples at the sampled places; 0 stands for what lies beyond.
     packed = (text[sample] << np.uint64(18)) | (text[sample + 1] << np.uint64(9)) | text[sample + 2]
     names, covered = np.zeros(n + 3, np.uint64), 3
-    names[sample] = np.unique(packed, return_inverse=True)[1] + 1
+    names[sample] = _named(packed)[1]
 
     def at(place: np.ndarray) -> np.ndarray:
         return names[np.minimum(place, n)]
 
+    order = np.arange(len(sample))
     while covered < length:
-        pair = np.unique((at(sample) << np.uint64(32)) | at(sample + covered), return_inverse=True)[1].astype(np.uint64)
-        ranks, inverse = np.unique((pair << np.uint64(32)) | at(sample + 2 * covered), return_inverse=True)
-        names[sample] = inverse + 1
+        bits = np.uint64(21)  # three names in one number, if they are few
+        first = at(sample)
+        if len(sample) >= 2**21 - 1:
+            bits, first = np.uint64(32), _named((first << np.uint64(32)) | at(sample + covered))[1]
+        else:
+            first = (first << bits) | at(sample + covered)
+        order, names[sample] = _named((first << bits) | at(sample + 2 * covered))
         covered *= 3
-        if len(ranks) == len(sample):
+        if names.max() == len(sample):
             break
-    sample = sample[np.argsort(names[sample], kind="stable")]
+    sample = sample[order]
     # The rest, by their first byte and the name behind it, goes between.
     rest, one, two = places[places % 3 == 0], sample[sample % 3 == 1], sample[sample % 3 == 2]
 
