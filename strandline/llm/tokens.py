@@ -30,11 +30,13 @@ LOOK_AHEAD = 4
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 #: Encoded words that a task keeps.
-KEPT_WORDS = 100_000
+KEPT_WORDS = 300_000
 #: Characters encoded before a task passes its results on.
 BATCH_CHARS = 500_000
 #: A space before a visible character always starts a pre-token.
 WORD_START = re.compile(r" (?=\S)")
+#: So does a punctuation mark behind a letter or digit.
+MARK_START = re.compile(r"(?<=[^\W_])(?=[!-/:-@\[-`{-~、。！，：；？])")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,6 +56,7 @@ class WordEncoder:
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
         self.encode_words = encode_words
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = []
@@ -61,10 +64,13 @@ class WordEncoder:
             first, *rest = WORD_START.split(text)
             split.append((first, rest))
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = list({w for _, rest in split for w in rest if w not in self.known})
-        for word, ids in zip(new, self.encode_words([" " + w for w in new])):
-            self.known[word] = np.array(ids, "<u4").tobytes()
+            self.known, self.parts = {}, {}
+        new = {w: MARK_START.split(" " + w) for _, rest in split for w in rest if w not in self.known}
+        parts = list({p for cut in new.values() for p in cut if p not in self.parts})
+        for part, ids in zip(parts, self.encode_words(parts)):
+            self.parts[part] = np.array(ids, "<u4").tobytes()
+        for word, cut in new.items():
+            self.known[word] = b"".join([self.parts[p] for p in cut])
         starts = self.encode_words([first for first, _ in split])
         known = self.known.__getitem__
         return [np.array(ids, "<u4").tobytes() + b"".join(map(known, rest)) for ids, (_, rest) in zip(starts, split)]
