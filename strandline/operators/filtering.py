@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.genotype import info_double, variant_type
+from ..functions.genotype import finite, info_double, variant_type
 
 
 @dataclass(frozen=True)
@@ -127,8 +127,8 @@ def recalibration_features(records: DataFrame, known: DataFrame, mode: str) -> D
     for k in RECALIBRATION_KEYS:
         x = x.withColumn(f"_v_{k}", info_double(k))
     stats = x.agg(
-        *[F.avg(f"_v_{k}").alias(f"_m_{k}") for k in RECALIBRATION_KEYS],
-        *[F.stddev_pop(f"_v_{k}").alias(f"_s_{k}") for k in RECALIBRATION_KEYS],
+        *[F.avg(finite(F.col(f"_v_{k}"))).alias(f"_m_{k}") for k in RECALIBRATION_KEYS],
+        *[F.stddev_pop(finite(F.col(f"_v_{k}"))).alias(f"_s_{k}") for k in RECALIBRATION_KEYS],
     ).first()
     for k in RECALIBRATION_KEYS:
         v, m, s = F.col(f"_v_{k}"), F.lit(stats[f"_m_{k}"]).cast("double"), F.lit(stats[f"_s_{k}"]).cast("double")

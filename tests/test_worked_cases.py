@@ -131,3 +131,11 @@ def test_no_cartesian_product_in_plans(spark, medium):
     for df in (alignments.coverage_by_region(spark, medium), variants.known_site_overlap(spark, medium)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_infinite_annotations_leave_the_mean_alone(spark):
+    values = ["1", "3", "inf", "NaN", None]
+    sites = spark.createDataFrame([("ctg1", i, {"QD": v}) for i, v in enumerate(values)], "contig string, pos long, info map<string,string>")
+    got = flt.recalibration_features(sites, sites.where("pos = 1"), "SNP").orderBy("pos").collect()
+    assert [r["z_qd"] for r in got] == [-1.0, 1.0, float("inf"), None, None]
+    assert [r["in_resource"] for r in got] == [False, True, False, False, False]
