@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.maps import map_of_last
+
 
 def percent_decode(value: Column) -> Column:
     """Percent-decode as UTF-8 (``%2C`` -> ``,``); ``+`` stays a plus sign and
@@ -25,12 +27,7 @@ def parse_attributes(attrs: Column) -> Column:
             percent_decode(F.trim(F.regexp_extract(p, r"^[^=]*=(.*)$", 1))).alias("value"),
         ),
     )
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))), lambda o: o["key"] == e["key"])
-        | (i == F.size(entries) - 1),
-    )
-    return F.map_from_entries(last)
+    return map_of_last(entries)
 
 
 def parse_gff(features: DataFrame) -> DataFrame:
