@@ -162,15 +162,23 @@ def trimmed_read_stats(spark: SparkSession, folder: str) -> DataFrame:
     return rs.trimmed_read_stats(windowed_reads(spark, folder))
 
 
+def _tail_cut_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reads without their poor tails, with the length of fragments
+    shorter than a read.  Stored once, as both detection and cutting read it."""
+    tails = rd.cut_tail(valid_reads(spark, folder)).drop("new_length")
+    path = output_dir(spark, "tail_cut_pairs", None)
+    rd.add_insert_length(rd.pair_reads(tails)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def detect_adapters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sample's over-represented read tail."""
-    return rd.detect_adapters(valid_reads(spark, folder))
+    """The adapter that each sample's reads run into, per mate."""
+    return rd.detect_adapters(_tail_cut_pairs(spark, folder))
 
 
 def _default_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    reads = valid_reads(spark, folder)
-    tails = rd.cut_tail(reads).drop("new_length")
-    return rd.trim_adapters(rd.pair_reads(tails), rd.detect_adapters(reads))
+    pairs = _tail_cut_pairs(spark, folder)
+    return rd.trim_adapters(pairs, rd.detect_adapters(pairs))
 
 
 def trim_adapters(spark: SparkSession, folder: str) -> DataFrame:
