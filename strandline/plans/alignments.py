@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import alignments as al
 from ..operators import mapping_stats as ms
 from ..sources.tables import load
-from .common import genome, output_dir
+from .common import genome, output_dir, read_as
 
 
 def _aln(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def mark_duplicates_job(spark: SparkSession, folder: str, out: str | None = None
     )))
     ranked = al.sort_alignments(recs.drop("mc", "mq"), g.contigs, _partitions(spark), strand=False)
     ranked.write.mode("overwrite").partitionBy("sample").parquet(f"{base}/sorted")
-    stored = spark.read.parquet(f"{base}/sorted")
+    stored = read_as(spark, f"{base}/sorted", ranked)
     stored.groupBy("sample").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("is_duplicate").alias("duplicates"),
@@ -295,7 +295,7 @@ def call_sample_gvcfs(spark: SparkSession, folder: str, out: str | None = None)
     calls = norm_materialize(calling.genotype_likelihoods(_target_pileup(spark, folder)))
     records = calling.gvcf_records(calls, calling.reference_blocks(calls))
     records.write.mode("overwrite").partitionBy("sample").parquet(f"{base}/gvcf")
-    return spark.read.parquet(f"{base}/gvcf").select("sample", "contig", "pos", "end", "ref", "alts", "call")
+    return read_as(spark, f"{base}/gvcf", records).select("sample", "contig", "pos", "end", "ref", "alts", "call")
 
 
 def norm_materialize(df: DataFrame) -> DataFrame:

@@ -26,3 +26,14 @@ def genome(spark: SparkSession, folder: str) -> Genome:
 
 def output_dir(spark: SparkSession, job: str, out: str | None) -> str:
     return out.rstrip("/") if out else run_dir(spark, job)
+
+
+def read_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A table written from ``like``, with its types.  Without them Spark would
+    guess those of partition columns, and sample ``0042`` would become 42."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)

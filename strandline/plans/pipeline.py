@@ -18,7 +18,7 @@ from ..functions.intervals import overlapping_semi
 from ..sources import fastq
 from ..sources.genome import attach_base
 from ..sources.tables import load
-from .common import genome, output_dir
+from .common import genome, output_dir, read_as
 from .variants import allele_frequency_report
 
 TRIMMERS = ("windowed", "default")
@@ -32,7 +32,8 @@ def _cleaned_pairs(reads: DataFrame, trimmer: str) -> DataFrame:
     if trimmer == "windowed":
         return rd.trim_windowed(reads).where(F.col("status") == "paired")
     tails = rd.cut_tail(reads).drop("new_length", "_q")
-    pairs = rd.trim_adapters(rd.pair_reads(tails), rd.detect_adapters(reads))
+    pairs = norm.materialize(rd.add_insert_length(rd.pair_reads(tails)))
+    pairs = rd.trim_adapters(pairs, rd.detect_adapters(pairs))
     ok = rd.filter_reason("seq1", "qual1").isNull() & rd.filter_reason("seq2", "qual2").isNull() & F.col("file_id1").isNotNull() & F.col("file_id2").isNotNull()
     kept = pairs.where(ok)
     one = kept.select("sample", "read_id", F.lit(1).alias("mate"), F.col("seq1").alias("seq"), F.col("qual1").alias("qual"))
@@ -56,8 +57,9 @@ def align_reads_job(spark: SparkSession, folder: str, out: str | None = None) ->
     """Map each sample's cleaned read pairs, fix mates, clip at contig ends
     and store the alignments partitioned by sample (``alignments``)."""
     base = output_dir(spark, "align_reads_job", out)
-    aligned_records(spark, folder).write.mode("overwrite").partitionBy("sample").parquet(f"{base}/alignments")
-    return spark.read.parquet(f"{base}/alignments")
+    records = aligned_records(spark, folder)
+    records.write.mode("overwrite").partitionBy("sample").parquet(f"{base}/alignments")
+    return read_as(spark, f"{base}/alignments", records)
 
 
 def call_cohort(

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ..operators import read_stats as rs
 from ..operators import reads as rd
+from ..operators.normalize import materialize
 from ..sources import fastq
 from ..sources.tables import load
-from .common import output_dir
+from .common import output_dir, path_exists, read_as
 
+#: Records of one FASTQ file that a task writes.
+RECORDS_PER_TASK = 5_000_000
 READ_COLUMNS = ["sample", "mate", "read_id", "file_id", "record_no", "seq", "qual"]
 
 
@@ -32,47 +35,38 @@ def sample_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return fastq.sample_manifest(_files(spark, folder))
 
 
-def ingest_fastq(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 64) -> DataFrame:
+def ingest_fastq(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load every named FASTQ file's records into one validated read table.
 
-    Files are ingested in batches of ``files_per_batch`` in file-id order.
-    Each batch writes ``reads/batch=<first file id>/sample=<s>`` and its
-    invalid records to ``quarantine/batch=<first file id>`` (with the
-    reason), replacing whatever an interrupted attempt left there, and then
-    appends its file ids to the ``ingested`` ledger.  A restart skips
-    ledgered files, so no file is written twice.  Files the name rules leave
-    out are listed in ``skipped``.
+    All files that the ``ingested`` ledger doesn't list are written in one job:
+    valid records to ``reads/sample=<s>/file_id=<f>``, others with the reason to
+    ``quarantine/file_id=<f>``.  Then the ledger gets their ids.  A run that
+    stops in between leaves whole file folders, and the next one replaces just
+    these, whichever files have arrived since; no file counts twice.  Files the
+    name rules leave out are listed in ``skipped``.
     """
     base = output_dir(spark, "ingest_fastq", out)
     files = _files(spark, folder)
     fastq.skipped_files(files).write.mode("overwrite").parquet(f"{base}/skipped")
     named = fastq.sample_manifest(files).where(F.col("sample").isNotNull()).select("file_id")
     ledger = f"{base}/ingested"
-    try:
-        done = spark.read.parquet(ledger)
-        named = named.join(done, "file_id", "left_anti")
-    except Exception as exc:  # first run: no ledger yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    todo = sorted(r["file_id"] for r in named.collect())
-    reads = _reads(spark, folder)
-    for i in range(0, len(todo), files_per_batch):
-        batch = todo[i : i + files_per_batch]
-        parsed = fastq.parse_reads(files.where(F.col("file_id").isin(batch)), reads.where(F.col("file_id").isin(batch)))
-        parsed.where(F.col("reason").isNull()).select(*READ_COLUMNS).write.mode("overwrite").partitionBy("sample").parquet(
-            f"{base}/reads/batch={batch[0]}"
-        )
-        parsed.where(F.col("reason").isNotNull()).select("file_id", "record_no", "header", "seq", "qual", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{base}/quarantine/batch={batch[0]}")
-        spark.createDataFrame([(b,) for b in batch], "file_id long").write.mode("append").parquet(ledger)
-    try:
-        stored = spark.read.parquet(f"{base}/reads")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
-            raise
-        return valid_reads(spark, folder).select(*READ_COLUMNS).limit(0)
-    return stored.select(*READ_COLUMNS)
+    if path_exists(spark, ledger):
+        named = named.join(read_as(spark, ledger, named), "file_id", "left_anti")
+    named = materialize(named)
+    parsed = fastq.parse_reads(files.join(named, "file_id", "left_semi"), _reads(spark, folder))
+    valid = parsed.where(F.col("reason").isNull()).select(*READ_COLUMNS)
+    invalid = parsed.where(F.col("reason").isNotNull()).select("file_id", "record_no", "header", "seq", "qual", "reason")
+    _write_files(valid, f"{base}/reads", "sample", "file_id")
+    _write_files(invalid, f"{base}/quarantine", "file_id")
+    named.write.mode("append").parquet(ledger)
+    return read_as(spark, f"{base}/reads", valid)
+
+
+def _write_files(records: DataFrame, path: str, *folders: str) -> None:
+    """Write the records of each FASTQ file to its own folder, in place of what
+    is there.  A task takes up to ``RECORDS_PER_TASK`` records of a file."""
+    part = F.expr(f"record_no div {RECORDS_PER_TASK}")
+    records.repartition("file_id", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
 def fastq_file_stats(spark: SparkSession, folder: str) -> DataFrame:

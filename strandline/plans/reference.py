@@ -19,7 +19,7 @@ from ..sources.tables import load
 from ..sources.tsv import write_tsv
 from . import reads as reads_plans
 from . import variants as vjobs
-from .common import genome, output_dir
+from .common import genome, output_dir, read_as
 
 
 def parse_gff(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +294,7 @@ def incremental_gvcf_merge(spark: SparkSession, folder: str, out: str | None = N
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sample").parquet(f"{base}/store")
         spark.createDataFrame([(s,) for s in new], "sample string").write.mode("append").parquet(ledger)
     samples = sorted(stored_names | set(new))
-    store = spark.read.parquet(f"{base}/store").where(F.col("sample").isin(samples))
+    store = read_as(spark, f"{base}/store", load(spark, folder, "gvcf_calls")).where(F.col("sample").isin(samples))
     combined = norm.materialize(cohort.combine_gvcfs(store, samples))
     cohort.joint_genotype(combined).write.mode("overwrite").parquet(f"{base}/records")
     return spark.read.parquet(f"{base}/records")

@@ -11,6 +11,9 @@ from ..sources import fastq
 from ..sources.tables import load, table_path
 from ..plans.common import output_dir
 
+#: New files that one micro-batch takes at most; the rest wait for the next one.
+FILES_PER_TRIGGER = 256
+
 
 def _stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int) -> DataFrame:
     schema = load(spark, folder, name).schema
@@ -37,17 +40,15 @@ def _run(query_writer, checkpoint: str):
     return q
 
 
-def read_length_parts(spark: SparkSession, folder: str, base: str, files_per_trigger: int = 1) -> None:
+def read_length_parts(spark: SparkSession, folder: str, base: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Stream the reads; each micro-batch adds per-file partial length
-    statistics under ``parts/batch=<id>``.  The manifest is re-read in
-    every batch, so files listed after the stream started (late uploads)
-    are picked up."""
+    statistics under ``parts/batch=<id>``.  Records of files that the manifest
+    doesn't list yet are kept too: it is only joined when results are read."""
     reads = _stream_table(spark, folder, "reads", files_per_trigger)
     unique = reads.select("file_id", "record_no", F.length("seq").alias("len")).dropDuplicates(["file_id", "record_no"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        named = fastq.sample_manifest(load(spark, folder, "fastq_files")).where(F.col("sample").isNotNull()).select("file_id")
-        part = batch.join(named, "file_id").groupBy("file_id").agg(
+        part = batch.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("n"), F.min("len").alias("mn"), F.max("len").alias("mx"), F.sum("len").alias("total")
         )
         part.write.mode("overwrite").parquet(f"{base}/parts/batch={batch_id}")
@@ -88,7 +89,7 @@ def streaming_fastq_stats(spark: SparkSession, folder: str, out: str | None = No
     return raw_stats_from_parts(spark, folder, base)
 
 
-def flagstat_parts(spark: SparkSession, folder: str, base: str, files_per_trigger: int = 1) -> None:
+def flagstat_parts(spark: SparkSession, folder: str, base: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Stream the alignment records; each micro-batch adds per-sample
     partial flag counts under ``parts/batch=<id>``."""
     aln = _stream_table(spark, folder, "alignments", files_per_trigger)

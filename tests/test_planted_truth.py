@@ -47,3 +47,33 @@ def test_whole_workflow_rejects_unknown_options(spark, small):
         call_cohort(spark, small, trimmer="trimmomatic")
     with pytest.raises(ValueError):
         call_cohort(spark, small, duplicates="samblaster")
+
+
+def place(spark, genome, sequences):
+    """Placements of single reads on a made-up genome, by read."""
+    tiles = [(name, start, seq[start : start + 1000]) for name, seq in genome.items() for start in range(0, len(seq), 1000)]
+    tiles = spark.createDataFrame(tiles, "contig string, tile_start long, seq string")
+    rows = [("s", name, 1, seq, "I" * len(seq)) for name, seq in sequences.items()]
+    reads = spark.createDataFrame(rows, "sample string, read_id string, mate int, seq string, qual string")
+    contigs = [Contig(name, i, len(seq)) for i, (name, seq) in enumerate(genome.items())]
+    return {r.qname: r for r in place_reads(reads, seed_candidates(reads, seed_table(tiles)), tiles, 1000, contigs).collect()}
+
+
+def test_best_of_many_equal_candidates_wins(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    read = text(60)
+    # copies share the same seeds with the read; ten differ from it by two bases, the last one by one
+    changed = lambda *places: "".join("CGTA"["ACGT".index(b)] if i in places else b for i, b in enumerate(read))
+    seq = "".join(text(100) + changed(50, 55) for _ in range(10)) + text(100) + changed(50) + text(100)
+    placed = place(spark, {"c1": seq}, {"r": read})["r"]
+    assert (placed.pos, placed.mapq, placed.tags["NM"]) == (seq.index(changed(50)) + 1, 60, "1")
+
+
+def test_reads_over_contig_ends_are_kept(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    seq = text(1500)
+    placed = place(spark, {"c1": seq}, {"start": text(10) + seq[:50], "end": seq[-50:] + text(10)})
+    assert (placed["start"].pos, placed["start"].cigar) == (1, "10S50M")
+    assert (placed["end"].pos, placed["end"].cigar) == (1451, "60M")
