@@ -84,6 +84,14 @@ def hard_filter_by_type(df: DataFrame, snp_rules=SNP_RULES, indel_rules=INDEL_RU
     )
 
 
+def tag_by_type(df: DataFrame, snp_rules=SNP_RULES, indel_rules=INDEL_RULES) -> DataFrame:
+    """SNP and INDEL records tagged by the rules of their type, in one pass."""
+    typed = classify(df).where(F.col("type").isin(*VARIANT_TYPES))
+    failed = F.when(F.col("type") == "SNP", tag_failures(snp_rules)).otherwise(tag_failures(indel_rules))
+    existing = F.coalesce(F.col("filters"), F.array().cast("array<string>"))
+    return typed.withColumn("filters", F.array_sort(F.array_distinct(F.concat(existing, failed))))
+
+
 def merge_variants(*parts: DataFrame) -> DataFrame:
     """Union of tagged records with no de-duplication."""
     out = parts[0]

@@ -139,14 +139,14 @@ def aligned_blocks(aln: DataFrame, kinds=cg.ALIGNED_OPS) -> DataFrame:
     return x.select("sample", "contig", F.col("ref_start").alias("start"), (F.col("ref_start") + F.col("n") - 1).alias("end"))
 
 
-def coverage(blocks: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
-    """Per-base depth from closed intervals ``sample, contig, start, end``.
+def depth_runs(blocks: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Runs of equal depth, ``sample, contig, bin, first, last, depth``, from
+    closed intervals ``sample, contig, start, end``.
 
     Each interval is cut at bin borders and becomes a +1 and a -1 event;
     events are summed per position (partial aggregation), a running sum
     per ``(sample, contig, bin)`` gives the depth between consecutive
-    events, and only positions with depth above 0 are expanded.  A window
-    partition is one bin, so its size is bounded by the bin and the depth.
+    events.  No run crosses a bin's border.  A window partition is one bin, so its size is bounded by the bin and the depth.
     """
     b = blocks.where(F.col("end") >= F.col("start")).withColumn("_bin", F.explode(bins_of("start", "end", bin_size)))
     lo = F.greatest(F.col("start"), F.col("_bin") * bin_size + 1)
@@ -162,15 +162,20 @@ def coverage(blocks: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
     )
     runs = runs.where((F.col("depth") > 0) & F.col("_next").isNotNull())
     return runs.select(
-        "sample", "contig", F.explode(F.sequence(F.col("pos"), F.col("_next") - 1)).alias("pos"), F.col("depth").cast("long")
+        "sample", "contig", F.col("_bin").alias("bin"), F.col("pos").alias("first"), (F.col("_next") - 1).alias("last"), F.col("depth").cast("long")
     )
 
 
-def depth(aln: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
-    """Per-base depth: records with 0x4, 0x100, 0x200 or 0x400 are skipped;
-    M, = and X operations count, deletions do not."""
+def usable_depth_runs(aln: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Depth runs of records without 0x4, 0x100, 0x200 and 0x400; M, = and X
+    operations count, deletions do not."""
     usable = aln.where(~bit(UNMAPPED | SECONDARY | QC_FAIL | DUPLICATE))
-    return coverage(aligned_blocks(usable), bin_size)
+    return depth_runs(aligned_blocks(usable), bin_size)
+
+
+def depth(aln: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Per-base depth: each position of the depth runs."""
+    return usable_depth_runs(aln, bin_size).select("sample", "contig", F.explode(F.sequence("first", "last")).alias("pos"), "depth")
 
 
 def merge_intervals(regions: DataFrame) -> DataFrame:
@@ -200,30 +205,38 @@ def depth_in_regions(depth_rows: DataFrame, regions: DataFrame, bin_size: int =
     return d.join(r, cond).drop("_rc", "_bin", "_dbin")
 
 
-def coverage_by_region(depth_rows: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
+def runs_in_regions(runs: DataFrame, regions: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Each run with the regions ``(contig, start0, end, ...)`` it overlaps and
+    the number of ``bases`` they share; binned equi-join."""
+    r = regions.where(F.col("end") > F.col("start0")).withColumn("bin", F.explode(bins_of(F.col("start0") + 1, F.col("end"), bin_size)))
+    bases = F.least("last", "end") - F.greatest(F.col("first"), F.col("start0") + 1) + 1
+    return runs.join(r, ["contig", "bin"]).withColumn("bases", bases).where(F.col("bases") > 0)
+
+
+def sample_regions(samples: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every region for every sample, on contigs without reads too.  Only the
+    contigs' names reach the driver."""
+    contigs = F.array(*[F.lit(r["contig"]) for r in regions.select("contig").distinct().collect()]).cast("array<string>")
+    return samples.select("sample").distinct().withColumn("contig", F.explode(contigs)).join(regions, "contig")
+
+
+def coverage_by_region(runs: DataFrame, regions: DataFrame, samples: DataFrame) -> DataFrame:
     """Per sample and region row: bases, mean depth and shares covered at 1,
-    10 and 20 reads (positions without depth count as 0)."""
-    j = depth_in_regions(depth_rows, regions)
-    agg = j.groupBy("sample", "contig", "start0", "end", "name").agg(
-        F.sum("depth").alias("_sum"),
-        F.count_if(F.col("depth") >= 1).alias("_c1"),
-        F.count_if(F.col("depth") >= 10).alias("_c10"),
-        F.count_if(F.col("depth") >= 20).alias("_c20"),
+    10 and 20 reads (positions without depth count as 0).  Shares of an empty
+    region are null."""
+    key = ["contig", "start0", "end", "name"]
+    covered = lambda least: F.sum(F.when(F.col("depth") >= least, F.col("bases")))
+    found = runs_in_regions(runs, regions.select(*key).distinct()).groupBy("sample", *key).agg(
+        F.sum(F.col("depth") * F.col("bases")).alias("mean_depth"),
+        *[covered(least).alias(f"pct_{least}x") for least in (1, 10, 20)],
     )
-    base = samples.join(regions.select("contig", "start0", "end", "name"), "contig")
-    out = base.join(agg, ["sample", "contig", "start0", "end", "name"], "left")
-    bases = (F.col("end") - F.col("start0")).cast("long")
-    return out.select(
-        "sample",
-        "contig",
-        "start0",
-        "end",
-        "name",
-        bases.alias("bases"),
-        (F.coalesce("_sum", F.lit(0)) / bases).alias("mean_depth"),
-        (F.coalesce("_c1", F.lit(0)) / bases).alias("pct_1x"),
-        (F.coalesce("_c10", F.lit(0)) / bases).alias("pct_10x"),
-        (F.coalesce("_c20", F.lit(0)) / bases).alias("pct_20x"),
+    # names may be null, which a plain join on them would miss
+    rows = sample_regions(samples, regions.select(*key)).withColumn("_name", F.struct("name")).drop("name")
+    found = found.withColumn("_name", F.struct("name")).drop("name")
+    bases = F.col("end") - F.col("start0")
+    share = lambda c: F.try_divide(F.coalesce(F.col(c), F.lit(0)), bases).cast("double").alias(c)
+    return rows.join(found, ["sample", "contig", "start0", "end", "_name"], "left").select(
+        "sample", "contig", "start0", "end", "_name.name", bases.cast("long").alias("bases"), *map(share, ("mean_depth", "pct_1x", "pct_10x", "pct_20x"))
     )
 
 

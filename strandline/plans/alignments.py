@@ -113,15 +113,10 @@ def depth(spark: SparkSession, folder: str) -> DataFrame:
     return ms.depth(_aln(spark, folder))
 
 
-def _samples_by_contig(spark, folder, g):
-    return ms.samples_by_contig(_aln(spark, folder), g.contigs)
-
-
 def coverage_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Mean depth and 1x/10x/20x coverage per sample and target region."""
-    g = genome(spark, folder)
-    regions = load(spark, folder, "target_regions")
-    return ms.coverage_by_region(depth(spark, folder), regions, _samples_by_contig(spark, folder, g))
+    aln = _aln(spark, folder)
+    return ms.coverage_by_region(ms.usable_depth_runs(aln), load(spark, folder, "target_regions"), aln)
 
 
 def approx_depth_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,7 @@ def call_cohort(
     cohort.joint_genotype(combined).withColumn("callset", F.lit("cohort")).write.mode("overwrite").parquet(f"{base}/cohort")
     records = norm.normalize(spark.read.parquet(f"{base}/cohort"), g.tiles, g.tile)
     if filtering == "hard":
-        passing = flt.keep_passing(flt.merge_variants(*flt.hard_filter_by_type(records)))
+        passing = flt.keep_passing(flt.tag_by_type(records))
     else:
         from ..operators import recalibration as rc
 

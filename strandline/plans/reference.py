@@ -16,7 +16,7 @@ from ..sources import fastq
 from ..sources import gff
 from ..sources.genome import sequence_dictionary
 from ..sources.tables import load
-from ..sources.tsv import write_tsv
+from ..sources.tsv import write_tsv, write_wide
 from . import reads as reads_plans
 from . import variants as vjobs
 from .common import genome, output_dir, read_as
@@ -29,9 +29,12 @@ def parse_gff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def gff_to_bed(spark: SparkSession, folder: str) -> DataFrame:
-    """10-column BED rows of lines mentioning protein_coding_gene, sorted."""
-    return gff.gff_to_bed(load(spark, folder, "features")).orderBy("contig", "start0", "end")
+def gff_to_bed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """10-column BED rows of lines mentioning protein_coding_gene, written as
+    tab-separated text in order of contig, start and end."""
+    rows = gff.gff_to_bed(load(spark, folder, "features")).orderBy("contig", "start0", "end")
+    write_tsv(rows, output_dir(spark, "gff_to_bed", out), header=False)
+    return rows
 
 
 def harmonize_protein_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,16 +254,19 @@ def joint_genotype(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def joint_genotyping_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge the samples of the sample map into a cohort store (``store``,
-    Parquet by contig) and genotype it into one cohort VCF (``records`` and
+    """Merge the samples of the sample map inside the target regions into a
+    cohort store (``store``, Parquet by contig) and genotype it into one cohort VCF (``records`` and
     ``vcf`` shards)."""
     from ..operators import cohort
     from ..sources.vcf import write_vcf
 
     g = genome(spark, folder)
     base = output_dir(spark, "joint_genotyping_job", out)
-    combine_gvcfs(spark, folder).write.mode("overwrite").partitionBy("contig").parquet(f"{base}/store")
-    store = spark.read.parquet(f"{base}/store")
+    sites = combine_gvcfs(spark, folder).withColumn("_end", F.col("pos") + F.length("ref") - 1)
+    regions = load(spark, folder, "target_regions").withColumn("_start", F.col("start0") + 1)
+    sites = overlapping_semi(sites, regions, "pos", "_end", "_start", "end").drop("_end")
+    sites.write.mode("overwrite").partitionBy("contig").parquet(f"{base}/store")
+    store = read_as(spark, f"{base}/store", sites)
     records = cohort.joint_genotype(store).withColumn("callset", F.lit("cohort"))
     records.write.mode("overwrite").parquet(f"{base}/records")
     stored = spark.read.parquet(f"{base}/records")
@@ -339,13 +345,11 @@ def annotate_variants_job(spark: SparkSession, folder: str, out: str | None = No
     annotated = annotated_records(spark, folder, passing)
     annotated.write.mode("overwrite").parquet(f"{base}/annotated")
     stored = spark.read.parquet(f"{base}/annotated")
+    site = ["contig", "pos", "ref", "alt", "type"]
     for callset, names in sorted(callset_samples(stored).items()):
         part = reports.sample_columns(stored.where(F.col("callset") == callset))
-        cols = [F.col("contig").alias("CHROM"), F.col("pos").alias("POS"), F.col("ref").alias("REF"), F.col("alt").alias("ALT"), F.col("type").alias("TYPE"), "ann"]
-        for i, name in enumerate(names):
-            s = F.get(F.col("samples"), i)
-            cols += [s[f.lower()].alias(f"{name}.{f}") for f in reports.CALL_FIELDS]
-        write_tsv(ann.split_annotation(part.select(*cols)), f"{base}/wide/{callset}")
+        part = ann.split_annotation(part.select(*[F.col(c).alias({"contig": "CHROM"}.get(c, c.upper())) for c in site], "ann", "samples"))
+        write_wide(part, [c for c in part.columns if c != "samples"], reports.CALL_FIELDS, names, f"{base}/wide/{callset}")
     return ann.split_annotation(stored.select("callset", "contig", "pos", "ref", "alt", "type", "ann"))
 
 

@@ -13,7 +13,7 @@ from ..operators import normalize as norm
 from ..operators import reports
 from ..sources.genome import contig_index
 from ..sources.tables import load
-from ..sources.tsv import write_tsv
+from ..sources.tsv import write_tsv, write_wide
 from ..sources.vcf import callset_samples, write_vcf
 from .common import genome, output_dir
 
@@ -91,8 +91,7 @@ def select_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tagged(sites: DataFrame, snp_rules=flt.SNP_RULES) -> DataFrame:
-    snps, indels = flt.hard_filter_by_type(sites, snp_rules=snp_rules)
-    return flt.merge_variants(snps, indels)
+    return flt.tag_by_type(sites, snp_rules=snp_rules)
 
 
 def hard_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +104,13 @@ def hard_filter_as_wired(spark: SparkSession, folder: str) -> DataFrame:
     return _tagged(_sites(spark, folder), snp_rules=flt.INDEL_RULES).select(*SITE, "alts", "type", "filters")
 
 
-def merge_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Tagged SNPs and indels in one table, in genome order."""
+def merge_variants(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Tagged SNPs and indels in one table, written in genome order."""
     g = genome(spark, folder)
-    merged = _tagged(_sites(spark, folder))
-    return merged.orderBy(contig_index("contig", g.contigs), "pos").select(*SITE, "alts", "type", "filters")
+    path = output_dir(spark, "merge_variants", out)
+    merged = _tagged(_sites(spark, folder)).orderBy(contig_index("contig", g.contigs), "pos")
+    merged.select(*SITE, "alts", "type", "filters").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep_passing(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,10 +171,14 @@ def alt_allele_freq(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*SITE, "alts", "sample_name", "ad", "alt_allele_freq")
 
 
-def variants_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Passing split records as a site table with per-sample text fields."""
-    out = reports.sample_columns(passing_split_records(spark, folder))
-    return out.select(*SITE, "alt", "type", "samples")
+def variants_to_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Passing split records as a site table with per-sample text fields, also
+    exported as one wide tab-separated table per call set (``wide/<callset>``)."""
+    base = output_dir(spark, "variants_to_table", out)
+    passing_split_records(spark, folder).write.mode("overwrite").parquet(f"{base}/records")
+    stored = spark.read.parquet(f"{base}/records")
+    write_wide_tables(stored, f"{base}/wide")
+    return reports.sample_columns(stored).select(*SITE, "alt", "type", "samples")
 
 
 def sample_call_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,21 +208,13 @@ def known_site_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.known_site_overlap(passing, known).select("callset", "type", "records", "known", "novel_share")
 
 
-def _wide(records: DataFrame, samples: list[str]) -> DataFrame:
-    """The wide export of one call set: site columns, then ``<sample>.<FIELD>``."""
-    x = reports.sample_columns(records)
-    cols = [
-        F.col("contig").alias("CHROM"),
-        F.col("pos").alias("POS"),
-        F.col("ref").alias("REF"),
-        F.col("alt").alias("ALT"),
-        F.col("type").alias("TYPE"),
-    ]
-    for i, name in enumerate(samples):
-        s = F.get(F.col("samples"), i)
-        for field in reports.CALL_FIELDS:
-            cols.append(s[field.lower()].alias(f"{name}.{field}"))
-    return x.select(*cols)
+def write_wide_tables(records: DataFrame, out: str) -> None:
+    """One table per call set: site columns, then ``<sample>.<FIELD>``."""
+    columns = ["CHROM", "POS", "REF", "ALT", "TYPE"]
+    renamed = dict(zip(("contig", "pos", "ref", "alt", "type"), columns))
+    for callset, names in sorted(callset_samples(records).items()):
+        part = reports.sample_columns(records.where(F.col("callset") == callset)).withColumnsRenamed(renamed)
+        write_wide(part, columns, reports.CALL_FIELDS, names, f"{out}/{callset}")
 
 
 def allele_frequency_report(passing: DataFrame) -> DataFrame:
@@ -252,9 +249,7 @@ def allele_frequency_job(spark: SparkSession, folder: str, out: str | None = Non
     _, passing = filtered_records(spark, folder)
     passing.write.mode("overwrite").parquet(f"{base}/passing")
     stored = spark.read.parquet(f"{base}/passing")
-    for callset, names in sorted(callset_samples(stored).items()):
-        part = stored.where(F.col("callset") == callset)
-        write_tsv(_wide(part, names), f"{base}/wide/{callset}")
+    write_wide_tables(stored, f"{base}/wide")
     report = allele_frequency_report(stored).orderBy("sample_name", "pos", "contig", "ref", "alt")
     write_tsv(report, f"{base}/report")
     return report
