@@ -165,8 +165,9 @@ def mapping_qc_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
     The marked records are written once (``marked``) and every statistic is
     computed from that table: ``idxstats``, ``flagstat``, ``depth``,
-    ``insert_size_metrics``, ``insert_size_histogram`` and
-    ``read_length_histogram``."""
+    ``insert_size_metrics``, ``insert_size_histogram``, ``alignment_summary``
+    and ``read_length_histogram``.  Samples whose records all failed quality
+    control have zeros."""
     g = genome(spark, folder)
     base = output_dir(spark, "mapping_qc_job", out)
     marked_alignments(spark, folder).write.mode("overwrite").parquet(f"{base}/marked")
@@ -178,11 +179,12 @@ def mapping_qc_job(spark: SparkSession, folder: str, out: str | None = None) ->
     ms.insert_size_metrics(hist).write.mode("overwrite").parquet(f"{base}/insert_size_metrics")
     hist.write.mode("overwrite").parquet(f"{base}/insert_size_histogram")
     ms.read_length_histogram(aln).write.mode("overwrite").parquet(f"{base}/read_length_histogram")
-    passed = aln.where(~al.bit(al.QC_FAIL))
-    return passed.groupBy(F.col("sample").alias("sample_id")).agg(
-        F.count_if(~al.bit(al.UNMAPPED)).alias("reads_mapped_total"),
-        F.count_if(al.bit(al.DUPLICATE)).alias("reads_mapped_duplicates"),
-        (F.count(F.lit(1)) - F.count_if(~al.bit(al.UNMAPPED))).alias("reads_mapped_unmapped"),
+    ms.alignment_summary(aln).write.mode("overwrite").parquet(f"{base}/alignment_summary")
+    passed = ~al.bit(al.QC_FAIL)
+    return aln.groupBy(F.col("sample").alias("sample_id")).agg(
+        F.count_if(passed & ~al.bit(al.UNMAPPED)).alias("reads_mapped_total"),
+        F.count_if(passed & al.bit(al.DUPLICATE)).alias("reads_mapped_duplicates"),
+        F.count_if(passed & al.bit(al.UNMAPPED)).alias("reads_mapped_unmapped"),
     )
 
 
