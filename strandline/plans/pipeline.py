@@ -14,6 +14,7 @@ from ..operators import normalize as norm
 from ..operators import reads as rd
 from ..operators.aligner import place_reads
 from ..operators.genome_prep import seed_candidates, seed_table
+from ..operators.site_evidence import annotate_sites
 from ..functions.intervals import overlapping_semi
 from ..sources import fastq
 from ..sources.genome import attach_base
@@ -72,8 +73,8 @@ def call_cohort(
 ) -> DataFrame:
     """FASTQ files to the per-sample allele-frequency report: clean, align,
     mark or remove duplicates, call per sample inside the target regions,
-    merge and genotype the cohort, normalise, filter by rules or by the
-    learned model, and report.  Each stage is written under the output
+    merge and genotype the cohort, annotate its sites from the alignments,
+    normalise, filter by rules or by the learned model, and report.  Each stage is written under the output
     folder, so every later stage starts from a short plan."""
     if trimmer not in TRIMMERS:
         raise ValueError(f"trimmer must be one of {TRIMMERS}, not {trimmer!r}")
@@ -96,7 +97,8 @@ def call_cohort(
     gvcf = spark.read.parquet(f"{base}/gvcf")
     samples = sorted(r["sample"] for r in gvcf.select("sample").distinct().collect())
     combined = norm.materialize(cohort.combine_gvcfs(gvcf, samples))
-    cohort.joint_genotype(combined).withColumn("callset", F.lit("cohort")).write.mode("overwrite").parquet(f"{base}/cohort")
+    genotyped = norm.materialize(cohort.joint_genotype(combined).withColumn("callset", F.lit("cohort")))
+    annotate_sites(genotyped, aln).write.mode("overwrite").parquet(f"{base}/cohort")
     records = norm.normalize(spark.read.parquet(f"{base}/cohort"), g.tiles, g.tile)
     if filtering == "hard":
         passing = flt.keep_passing(flt.tag_by_type(records))
