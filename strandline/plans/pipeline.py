@@ -20,6 +20,7 @@ from ..sources import fastq
 from ..sources.genome import attach_base
 from ..sources.tables import load
 from .common import genome, output_dir, read_as
+from .reference import scored_modes
 from .variants import allele_frequency_report
 
 TRIMMERS = ("windowed", "default")
@@ -70,12 +71,14 @@ def call_cohort(
     duplicates: str = "mark",
     filtering: str = "hard",
     out: str | None = None,
+    models: dict | None = None,
 ) -> DataFrame:
     """FASTQ files to the per-sample allele-frequency report: clean, align,
     mark or remove duplicates, call per sample inside the target regions,
     merge and genotype the cohort, annotate its sites from the alignments,
     normalise, filter by rules or by the learned model, and report.  Each stage is written under the output
-    folder, so every later stage starts from a short plan."""
+    folder, so every later stage starts from a short plan.  ``models`` sets the
+    mixtures of the learned model."""
     if trimmer not in TRIMMERS:
         raise ValueError(f"trimmer must be one of {TRIMMERS}, not {trimmer!r}")
     if duplicates not in DUPLICATE_METHODS:
@@ -105,12 +108,7 @@ def call_cohort(
     else:
         from ..operators import recalibration as rc
 
-        known = load(spark, folder, "known_sites")
-        parts = []
-        for mode in ("INDEL", "SNP"):
-            feats = norm.materialize(flt.recalibration_features(flt.select_variants(records, mode), known, mode))
-            parts.append(rc.recalibrate(feats))
-        passing = flt.keep_passing(rc.apply_recalibration(parts[0].unionByName(parts[1])))
+        passing = flt.keep_passing(rc.apply_recalibration(scored_modes(spark, records, folder, models)))
     report = allele_frequency_report(passing)
     report.write.mode("overwrite").parquet(f"{base}/report")
     return spark.read.parquet(f"{base}/report")

@@ -175,40 +175,42 @@ SELECT sample, CAST(row_number() OVER (ORDER BY sample) AS INTEGER) AS sample_ra
 FROM s WHERE sample IN (SELECT sample FROM manifest WHERE sample IS NOT NULL)"""
 
 
-def _scored_modes(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
+def scored_modes(spark: SparkSession, records: DataFrame, folder: str, models: dict | None = None) -> DataFrame:
+    """VQSLOD of the SNP and indel records.  ``models`` has the
+    :class:`~strandline.operators.recalibration.Mixtures` of each mode."""
     from ..operators import recalibration as rc
 
     known = load(spark, folder, "known_sites")
     parts = []
     for mode in ("INDEL", "SNP"):
         feats = norm.materialize(flt.recalibration_features(flt.select_variants(records, mode), known, mode))
-        parts.append(rc.recalibrate(feats))
+        parts.append(rc.recalibrate(feats, (models or rc.MODELS)[mode]))
     return parts[0].unionByName(parts[1])
 
 
-def recalibrate(spark: SparkSession, folder: str) -> DataFrame:
+def recalibrate(spark: SparkSession, folder: str, models: dict | None = None) -> DataFrame:
     """VQSLOD of every SNP and indel record from the good and bad mixtures."""
-    scored = _scored_modes(spark, load(spark, folder, "variant_sites"), folder)
+    scored = scored_modes(spark, load(spark, folder, "variant_sites"), folder, models)
     return scored.select("callset", "contig", "pos", "ref", "alts", "mode", "in_resource", "vqslod")
 
 
-def tranches(spark: SparkSession, folder: str) -> DataFrame:
+def tranches(spark: SparkSession, folder: str, models: dict | None = None) -> DataFrame:
     """VQSLOD cut-offs per truth-sensitivity level with known/novel counts and Ti/Tv."""
     from ..operators import recalibration as rc
 
-    scored = norm.materialize(_scored_modes(spark, load(spark, folder, "variant_sites"), folder))
+    scored = norm.materialize(scored_modes(spark, load(spark, folder, "variant_sites"), folder, models))
     return rc.tranches(scored.where(F.col("mode") == "SNP"), "SNP").unionByName(rc.tranches(scored.where(F.col("mode") == "INDEL"), "INDEL"))
 
 
-def apply_recalibration(spark: SparkSession, folder: str) -> DataFrame:
+def apply_recalibration(spark: SparkSession, folder: str, models: dict | None = None) -> DataFrame:
     """Records tagged below the VQSLOD cut-offs (indels -2.0, SNPs 0.0); all kept."""
     from ..operators import recalibration as rc
 
-    scored = _scored_modes(spark, load(spark, folder, "variant_sites"), folder)
+    scored = scored_modes(spark, load(spark, folder, "variant_sites"), folder, models)
     return rc.apply_recalibration(scored).select("callset", "contig", "pos", "ref", "alts", "mode", "vqslod", "filters")
 
 
-def learned_filter_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def learned_filter_job(spark: SparkSession, folder: str, out: str | None = None, models: dict | None = None) -> DataFrame:
     """Learned branch over the normalised cohort: score indels then SNPs,
     tag records below the cut-offs (``tagged``) and keep the passing ones
     (``passing``, returned)."""
@@ -216,7 +218,7 @@ def learned_filter_job(spark: SparkSession, folder: str, out: str | None = None)
 
     base = output_dir(spark, "learned_filter_job", out)
     records = vjobs.normalized_records(spark, folder)
-    tagged = rc.apply_recalibration(_scored_modes(spark, records, folder))
+    tagged = rc.apply_recalibration(scored_modes(spark, records, folder, models))
     tagged.write.mode("overwrite").parquet(f"{base}/tagged")
     stored = spark.read.parquet(f"{base}/tagged")
     passing = flt.keep_passing(stored)
