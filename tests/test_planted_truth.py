@@ -70,6 +70,18 @@ def test_best_of_many_equal_candidates_wins(spark):
     assert (placed.pos, placed.mapq, placed.tags["NM"]) == (seq.index(changed(50)) + 1, 60, "1")
 
 
+def test_place_with_fewer_seeds_but_fewer_mismatches_wins(spark):
+    rng = random.Random(10)
+    text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    one, two = text(60), text(60)
+    changed = lambda read, *places: "".join("CGTA"["ACGT".index(b)] if i in places else b for i, b in enumerate(read))
+    # a change in the middle costs 19 seeds, changes at the end one each
+    seq = text(100) + changed(one, 58, 59) + text(100) + changed(one, 30) + text(100) + changed(two, 59) + text(100) + changed(two, 30) + text(100)
+    placed = place(spark, {"c1": seq}, {"one": one, "two": two})
+    assert (placed["one"].pos, placed["one"].mapq, placed["one"].tags["NM"]) == (seq.index(changed(one, 30)) + 1, 60, "1")
+    assert (placed["two"].mapq, placed["two"].tags["NM"]) == (0, "1")
+
+
 def test_reads_over_contig_ends_are_kept(spark):
     rng = random.Random(9)
     text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
