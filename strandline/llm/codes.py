@@ -23,9 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.llm.tokens import WordEncoder, by_size
+from strandline.llm.pieces import runs
+from strandline.llm.tokens import PieceEncoder
 
 BLOCK_BITS = 512
+#: Bytes of text in a segment.
+SEGMENT_BYTES = 4_000_000
 LEVEL = "array<struct<codes: binary, more: binary, ranks: binary>>"
 SEGMENT = f"part int, segment long, ids array<ID>, lengths array<long>, n_tokens long, levels {LEVEL}"
 
@@ -72,13 +75,20 @@ def unpack(levels: list[Level]) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _file_encoder(path: str) -> WordEncoder:
+def file_encoder(path: str) -> PieceEncoder:
+    """The encoder of a byte-level tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     coder = Tokenizer.from_file(path)
     coder.encode_special_tokens = True
-    return WordEncoder(lambda words: [x.ids for x in coder.encode_batch_fast(words, add_special_tokens=False)])
+    # The file writes each byte as a letter: printable ones as themselves, the
+    # others as the letters from U+0100 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    spelling = [bytes(map(letters.__getitem__, coder.id_to_token(i))) for i in range(coder.get_vocab_size())]
+    return PieceEncoder(lambda texts: [x.ids for x in coder.encode_batch_fast(texts, add_special_tokens=False)], spelling)
 
 
 def write_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -92,14 +102,13 @@ def write_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, number = _file_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        coder, part, number = file_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column(1)
-            for a, b in by_size(texts):
-                coded = [x + end for x in coder(texts.slice(a, b - a).to_pylist())]
-                lengths = [len(x) // 4 for x in coded]
-                levels = pack(np.frombuffer(b"".join(coded), "<u4"))
+            for a, b in runs(texts, SEGMENT_BYTES):
+                ids, sizes = coder(texts.slice(a, b - a))
+                levels = pack(np.insert(ids, np.cumsum(sizes), end_id))
+                lengths = (sizes + 1).tolist()
                 rows = {"part": [part], "segment": [number], "ids": [batch.column(0).slice(a, b - a).to_pylist()], "lengths": [lengths], "n_tokens": [sum(lengths)], "levels": [levels]}
                 yield pa.RecordBatch.from_pydict(rows, schema=schema(batch.column(0).type))
                 number += 1

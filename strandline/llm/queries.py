@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.llm import codes, mixing, neardup, repeats, sharding, surrogates, tokens, toxicity, vectors
+from strandline.llm import alignment, codes, lexical, mixing, neardup, repeats, sharding, surrogates, tokens, toxicity, vectors, warc
 from strandline.session import run_dir
 from strandline.sources.tables import load
 
@@ -94,3 +94,28 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans"
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how
+    common the linked pairs are in all of them."""
+    aligned = alignment.align(load(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a web archive of all pages, equal ones as revisits, and read it."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(load(spark, folder, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False).where("problem is null")
+
+    def number(record: str) -> Column:
+        return F.substring_index(record, ":", -1).try_cast("long")
+
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "archive", "start", "end")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical.search(load(spark, folder, "documents"), load(spark, folder, "benchmark"))

@@ -11,32 +11,28 @@ Decoding joins the raw bytes of the tokens.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandline.llm.pieces import cut, runs, sums, take_lists, word_starts
+
 #: How texts are split before merges apply; it belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that the pattern may look at beyond the end of a pre-token.
 LOOK_AHEAD = 4
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
-#: Encoded words that a task keeps.
-KEPT_WORDS = 300_000
-#: Characters encoded before a task passes its results on.
-BATCH_CHARS = 500_000
-#: A space before a visible character always starts a pre-token.
-WORD_START = re.compile(r" (?=\S)")
-#: So does a punctuation mark behind a letter or digit.
-MARK_START = re.compile(r"(?<=[^\W_])(?=[!-/:-@\[-`{-~、。！，：；？])")
+#: Encoded pieces that a task keeps, and new words that it encodes as one text.
+KEPT_PIECES = 1_000_000
+JOINED_WORDS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,41 +41,50 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class WordEncoder:
-    """Encodes texts word by word and keeps what it has encoded.
+class PieceEncoder:
+    """Encodes texts by encoding each distinct piece of them once.
 
-    ``encode_words`` turns a list of strings into their ids.  Words are cut
-    where every text has a boundary, so joined ids equal those of the text.
-    Ids are 32-bit little-endian integers in bytes.
+    ``encode_texts`` turns a list of strings into their ids, and
+    ``token_bytes`` has the bytes of each id.  Pieces end where every text has
+    a boundary, so joined ids equal those of the text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
-        self.encode_words = encode_words
+    def __init__(self, encode_texts: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]):
+        self.encode_texts, self.token_bytes = encode_texts, token_bytes
+        self.token_sizes = np.array([len(t) for t in token_bytes])
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            first, *rest = WORD_START.split(text)
-            split.append((first, rest))
-        if len(self.known) > KEPT_WORDS:
-            self.known, self.parts = {}, {}
-        new = {w: MARK_START.split(" " + w) for _, rest in split for w in rest if w not in self.known}
-        parts = list({p for cut in new.values() for p in cut if p not in self.parts})
-        for part, ids in zip(parts, self.encode_words(parts)):
-            self.parts[part] = np.array(ids, "<u4").tobytes()
-        for word, cut in new.items():
-            self.known[word] = b"".join([self.parts[p] for p in cut])
-        starts = self.encode_words([first for first, _ in split])
-        known = self.known.__getitem__
-        return [np.array(ids, "<u4").tobytes() + b"".join(map(known, rest)) for ids, (_, rest) in zip(starts, split)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces.  Words behind a space go many to a text; where a
+        word ends in it follows from the bytes of the tokens."""
+        words = [p for p in pieces if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        others = list(set(pieces).difference(words))
+        coded = self.encode_texts(["".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)] + others)
+        ids = np.fromiter(chain.from_iterable(coded), "<u4")
+        all_pieces = words + others
+        ends = np.cumsum([len(p.encode()) for p in all_pieces], dtype=np.int64)
+        cuts = (4 * np.searchsorted(np.cumsum(self.token_sizes[ids]), ends, "right")).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(all_pieces, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each."""
+        bounds, found = cut(texts, word_starts)
+        pieces = found.dictionary.to_pylist()
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        if new := [p for p in pieces if p not in self.known]:
+            self._learn(new)
+        coded = [self.known[p] for p in pieces]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        picks = found.indices.to_numpy()
+        return take_lists(np.frombuffer(b"".join(coded), "<u4"), sizes, picks), sums(sizes[picks], bounds)
 
 
 @lru_cache(maxsize=2)
-def _rank_encoder(path: str, pattern: str) -> WordEncoder:
+def _rank_encoder(path: str, pattern: str) -> PieceEncoder:
     coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(path), special_tokens={})
-    return WordEncoder(lambda words: [coder.encode_ordinary(w) for w in words])
+    return PieceEncoder(lambda texts: [coder.encode_ordinary(t) for t in texts], _token_bytes(path))
 
 
 @lru_cache(maxsize=2)
@@ -91,18 +96,6 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
-def by_size(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Runs of ``texts`` of about BATCH_CHARS bytes."""
-    start = size = 0
-    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
-        size += length
-        if size >= BATCH_CHARS:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def _encode_pieces(pieces: DataFrame, path: str, pattern: str) -> DataFrame:
     """Replace ``text``, the last column, by its ``ids``."""
     kept = pieces.columns[:-1]
@@ -111,11 +104,11 @@ def _encode_pieces(pieces: DataFrame, path: str, pattern: str) -> DataFrame:
         coder = _rank_encoder(path, pattern)
         for batch in batches:
             texts = batch.column(len(kept))
-            for start, end in by_size(texts):
-                coded = coder(texts.slice(start, end - start).to_pylist())
-                ends = np.cumsum([0, *(len(x) // 4 for x in coded)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(start, end - start) for i in range(len(kept))), ids], [*kept, "ids"])
+            for start, end in runs(texts):
+                ids, sizes = coder(texts.slice(start, end - start))
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(start, end - start) for i in range(len(kept))), lists], [*kept, "ids"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema.fields[:-1])
     return pieces.mapInArrow(encode, f"{fields}, ids array<int>")

@@ -13,37 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandline.llm import codes, mixing, neardup, repeats, sharding, surrogates, tokens, toxicity
-
-SCHEMA = "doc_id long, text string, source string, shard int, size string"
-ODD = [(1, None, None, 0, "x"), (2, "", "a", 0, None), (None, "no id " * 30, "a", 0, "x"), (3, "  \n", None, None, "x"), (3, "  \n", None, None, "x")]
-
-
-def table(spark, rows):
-    """Rows with extra columns whose names operators also use."""
-    return spark.createDataFrame([(i, t, s, 0, "x") for i, t, s in rows], SCHEMA)
-
-
-@pytest.fixture(scope="module")
-def odd_rows(spark):
-    return spark.createDataFrame(ODD, SCHEMA)
-
-
-@pytest.fixture(scope="module")
-def no_rows(spark):
-    return spark.createDataFrame([], SCHEMA)
-
-
-@pytest.fixture(scope="module")
-def tokenizers():
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return folder
-
-
-def prose(draw: random.Random, words: int) -> str:
-    return " ".join("".join(draw.choices("abcdeilmnorstu", k=draw.randint(1, 8))) for _ in range(words))
-
+from tests.llm.made_up import prose, table
 
 def test_encoding_equals_one_pass_over_the_text(spark, tokenizers):
     import tiktoken
