@@ -259,11 +259,14 @@ def mark_duplicates(aln: DataFrame) -> DataFrame:
 
 
 def duplicate_rate(aln: DataFrame) -> DataFrame:
-    """Per sample: templates with a mapped primary record, marked ones and their share."""
-    t = duplicate_templates(templates(aln))
+    """Per sample: templates with a mapped primary record, marked ones and their
+    share.  Templates without a CIGAR count, but can't be told to be duplicates."""
+    mapped = aln.where(~bit(UNMAPPED) & is_primary()).select("sample", "qname").distinct()
+    marked = duplicate_templates(templates(aln)).where("marked").select("sample", "qname", "marked")
     return (
-        t.groupBy("sample")
-        .agg(F.count(F.lit(1)).alias("templates"), F.count_if("marked").alias("duplicates"))
+        mapped.join(marked, ["sample", "qname"], "left")
+        .groupBy("sample")
+        .agg(F.count(F.lit(1)).alias("templates"), F.count("marked").alias("duplicates"))
         .withColumn("dup_share", F.col("duplicates") / F.col("templates"))
     )
 

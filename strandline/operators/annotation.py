@@ -46,14 +46,20 @@ def cds_segments(features: DataFrame) -> DataFrame:
     return mrna, cds
 
 
+def coding_segments(features: DataFrame, tiles: DataFrame, tile: int) -> DataFrame:
+    """The CDS segments of every mRNA with the genome's ``bases`` there."""
+    mrna, cds = cds_segments(features)
+    seg = cds.join(mrna.select("transcript_id", "contig"), "transcript_id")
+    win = genome_windows(seg.select("contig", F.col("start").alias("w_start"), F.col("end").alias("w_end")), tiles, tile)
+    return seg.join(win.withColumnRenamed("w_start", "start").withColumnRenamed("w_end", "end"), ["contig", "start", "end"], "left")
+
+
 def build_transcripts(features: DataFrame, tiles: DataFrame, tile: int) -> DataFrame:
     """One row per mRNA: spliced CDS sequence, translation and a check
     (``ok``, or the first of ``frame``, ``start``, ``stop``,
     ``internal_stop``)."""
-    mrna, cds = cds_segments(features)
-    seg = cds.join(mrna.select("transcript_id", "contig"), "transcript_id")
-    win = genome_windows(seg.select("contig", F.col("start").alias("w_start"), F.col("end").alias("w_end")), tiles, tile)
-    seg = seg.join(win.withColumnRenamed("w_start", "start").withColumnRenamed("w_end", "end"), ["contig", "start", "end"], "left")
+    mrna, _ = cds_segments(features)
+    seg = coding_segments(features, tiles, tile)
     per_t = seg.groupBy("transcript_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_cds"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "end", F.coalesce("bases", F.lit("")).alias("b")))), lambda s: s["b"]), "").alias("_fwd"),

@@ -88,9 +88,9 @@ def flagstat_conditions() -> dict[str, Column]:
         "duplicates": bit(DUPLICATE),
         "mapped": mapped,
         "paired": paired,
-        "read1": paired & bit(FIRST),
-        "read2": paired & bit(SECOND),
-        "proper": paired & bit(PROPER) & mapped,
+        "read1": prim & bit(FIRST),
+        "read2": prim & bit(SECOND),
+        "proper": prim & bit(PROPER) & mapped,
         "both_mapped": both,
         "singletons": paired & mapped & bit(MATE_UNMAPPED),
         "mate_other_contig": other,

@@ -104,12 +104,13 @@ def read_quality_report(reads: DataFrame) -> DataFrame:
 def kmer_complexity(reads: DataFrame, k: int = 25, rsd: float = 0.004) -> DataFrame:
     """Per sample: exact count of ``k``-mer occurrences without ``N`` and an
     HLL++ estimate of distinct ``k``-mers.  Sketches merge map-side, so only
-    one sketch per sample and task is shuffled."""
+    one sketch per sample and task is shuffled.  Samples without a ``k``-mer
+    count 0."""
     n = F.length("seq") - k + 1
     starts = F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    kmers = reads.select("sample", F.explode(F.transform(starts, lambda i: F.substring("seq", i, k))).alias("kmer"))
-    kmers = kmers.where(~F.col("kmer").contains("N"))
+    clean = F.filter(F.transform(starts, lambda i: F.substring("seq", i, k)), lambda kmer: ~kmer.contains("N"))
+    kmers = reads.select("sample", F.explode_outer(clean).alias("kmer"))
     return kmers.groupBy("sample").agg(
-        F.count(F.lit(1)).alias("total_kmers"),
+        F.count("kmer").alias("total_kmers"),
         F.approx_count_distinct("kmer", rsd).alias("distinct_kmers"),
     )

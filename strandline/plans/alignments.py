@@ -199,9 +199,9 @@ _FLAG_COUNTS = """
   count_if((flag & 1024) <> 0) AS duplicates,
   count_if((flag & 4) = 0) AS mapped,
   count_if((flag & 2304) = 0 AND (flag & 1) <> 0) AS paired,
-  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 64) <> 0) AS read1,
-  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 128) <> 0) AS read2,
-  count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 2) <> 0 AND (flag & 4) = 0) AS proper,
+  count_if((flag & 2304) = 0 AND (flag & 64) <> 0) AS read1,
+  count_if((flag & 2304) = 0 AND (flag & 128) <> 0) AS read2,
+  count_if((flag & 2304) = 0 AND (flag & 2) <> 0 AND (flag & 4) = 0) AS proper,
   count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 12) = 0) AS both_mapped,
   count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 4) = 0 AND (flag & 8) <> 0) AS singletons,
   count_if((flag & 2304) = 0 AND (flag & 1) <> 0 AND (flag & 12) = 0 AND mate_contig IS NOT NULL AND mate_contig <> contig) AS mate_other_contig,

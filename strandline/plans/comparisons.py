@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import annotation as ann
 from ..operators import comparisons as cmp
 from ..operators import mapping_stats as ms
+from ..operators.gene_sequences import sample_sequences
+from ..operators.normalize import materialize
 from ..sources.tables import load
-from .common import output_dir
+from .common import genome, output_dir
 from .variants import filtered_records
 
 
@@ -31,3 +34,19 @@ def within_sample_diversity(spark: SparkSession, folder: str) -> DataFrame:
     """Diversity within each sample against that of its call set."""
     _, passing = filtered_records(spark, folder)
     return cmp.within_sample_diversity(passing.where(F.col("type") == "SNP"))
+
+
+def sample_gene_sequences_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every sample's own coding sequence and protein of each intact gene, to
+    compare resistance and vaccine-target haplotypes between samples.  Passing
+    records whose REF matches the genome are applied where more than half of a
+    sample's reads have the ALT."""
+    g, features = genome(spark, folder), load(spark, folder, "features")
+    intact = materialize(ann.build_transcripts(features, g.tiles, g.tile).where(F.col("check") == "ok"))
+    segments = ann.coding_segments(features, g.tiles, g.tile).join(intact.select("transcript_id"), "transcript_id", "left_semi")
+    _, passing = filtered_records(spark, folder)
+    names = load(spark, folder, "variant_sites").select("callset", F.transform("calls", lambda c: c["sample"]).alias("names"))
+    samples = names.distinct().select("callset", F.explode("names").alias("sample")).distinct()
+    path = output_dir(spark, "sample_gene_sequences_job", out)
+    sample_sequences(passing.where("ref_ok"), samples, intact, segments.select("transcript_id", "contig", "start", "end", "bases")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

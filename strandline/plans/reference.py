@@ -11,7 +11,9 @@ from ..operators import annotation as ann
 from ..operators import filtering as flt
 from ..operators import gvcf as gv
 from ..operators import normalize as norm
+from ..operators.alignments import mark_duplicates
 from ..operators.genome_prep import seed_table as seed_table_op
+from ..operators.site_evidence import annotate_from_calls, annotate_sites
 from ..sources import fastq
 from ..sources import gff
 from ..sources.genome import sequence_dictionary
@@ -269,13 +271,22 @@ def joint_genotyping_job(spark: SparkSession, folder: str, out: str | None = Non
     sites = overlapping_semi(sites, regions, "pos", "_end", "_start", "end").drop("_end")
     sites.write.mode("overwrite").partitionBy("contig").parquet(f"{base}/store")
     store = read_as(spark, f"{base}/store", sites)
-    records = cohort.joint_genotype(store).withColumn("callset", F.lit("cohort"))
+    records = annotate_from_calls(cohort.joint_genotype(store).withColumn("callset", F.lit("cohort")))
     records.write.mode("overwrite").parquet(f"{base}/records")
     stored = spark.read.parquet(f"{base}/records")
     write_vcf(stored, f"{base}/vcf", g.contigs)
     return stored
 
 
+def site_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """DP, QD, FS, SOR, MQ, MQRankSum and ReadPosRankSum of each cohort site,
+    from the reads of the samples that carry an ALT; null where they can't tell."""
+    records = norm.materialize(joint_genotype(spark, folder))
+    aln = mark_duplicates(load(spark, folder, "alignments").dropDuplicates(["sample", "line_no"]))
+    names = ("DP", "QD", "FS", "SOR", "MQ", "MQRankSum", "ReadPosRankSum")
+    return annotate_sites(records, aln).select("contig", "pos", "ref", "alts", *[F.col("info")[n].cast("double").alias(n.lower()) for n in names])
+
+
 def incremental_gvcf_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Add newly arrived samples to the cohort store and re-genotype.
 
