@@ -4,6 +4,7 @@ came from, and the whole workflow rejects unknown options."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -88,4 +89,23 @@ def test_reads_over_contig_ends_are_kept(spark):
     seq = text(1500)
     placed = place(spark, {"c1": seq}, {"start": text(10) + seq[:50], "end": seq[-50:] + text(10)})
     assert (placed["start"].pos, placed["start"].cigar) == (1, "10S50M")
-    assert (placed["end"].pos, placed["end"].cigar) == (1451, "60M")
+    assert (placed["end"].pos, placed["end"].cigar) == (1451, "50M10S")
+
+
+def test_planted_gaps_get_their_place_and_cigar(spark):
+    rng = random.Random(11)
+    seq = "".join(rng.choice("ACGT") for _ in range(9000))
+    reads, want = {}, {}
+    for size in range(1, 21):
+        for kind in "DI":
+            at, left = 200 * size + (4000 if kind == "I" else 0), rng.randint(30, 65)
+            new = "".join(rng.choice("ACGT") for _ in range(size))
+            read = seq[at : at + left] + (seq[at + left + size : at + 100 + size] if kind == "D" else new + seq[at + left : at + 100 - size])
+            name = f"{size}{kind}"
+            reads[name] = read.translate(COMPLEMENT)[::-1] if size % 2 else read
+            want[name] = at + 1
+    placed = place(spark, {"c1": seq}, reads)
+    for name, pos in want.items():
+        got = placed[name]
+        assert (got.pos, got.mapq, got.flag & 16) == (pos, 60, 16 * (int(name[:-1]) % 2)), name
+        assert re.fullmatch(rf"\d+M{name}\d+M", got.cigar) and got.tags["NM"] == name[:-1], (name, got.cigar)
