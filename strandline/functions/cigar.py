@@ -58,6 +58,16 @@ def trailing_clip(cigar) -> Column:
     return _clip_sum(F.regexp_extract(_col(cigar), r"((\d+[SH])*)$", 1))
 
 
+def leading_soft_clip(cigar) -> Column:
+    """Read bases at the start that are kept in SEQ but not aligned."""
+    return F.coalesce(F.regexp_extract(_col(cigar), r"^(?:\d+H)?(\d+)S", 1).try_cast("int"), F.lit(0))
+
+
+def trailing_soft_clip(cigar) -> Column:
+    """Read bases at the end that are kept in SEQ but not aligned."""
+    return F.coalesce(F.regexp_extract(_col(cigar), r"(\d+)S(?:\d+H)?$", 1).try_cast("int"), F.lit(0))
+
+
 def blocks(cigar, pos) -> Column:
     """Reference blocks of a CIGAR walked from ``pos``.
 

@@ -385,12 +385,23 @@ def pileup(aln: DataFrame, min_bq: int = 10, min_mapq: int = 20) -> DataFrame:
     ).where((F.col("a") + F.col("c") + F.col("g") + F.col("t") + F.col("n") + F.col("del")) > 0)
 
 
-def active_regions(piles: DataFrame, padding: int = 100, min_size: int = 100, min_share: float = 0.2, min_alt: int = 2) -> DataFrame:
+def insertion_counts(aln: DataFrame, min_mapq: int = 20) -> DataFrame:
+    """Per sample, contig and position: usable records with bases inserted
+    behind it (``ins``), which a pileup doesn't show."""
+    usable = aln.where(~bit(UNMAPPED | SECONDARY | SUPPLEMENTARY | DUPLICATE | QC_FAIL) & (F.col("mapq") >= min_mapq) & F.col("cigar").contains("I"))
+    ops = usable.select("sample", "contig", F.inline(cg.blocks("cigar", "pos"))).where("op = 'I'")
+    return ops.groupBy("sample", "contig", (F.col("ref_start") - 1).alias("pos")).agg(F.count("*").alias("ins"))
+
+
+def active_regions(
+    piles: DataFrame, padding: int = 100, min_size: int = 100, min_share: float = 0.2, min_alt: int = 2, insertions: DataFrame | None = None
+) -> DataFrame:
     """Positions whose non-reference evidence (bases other than the genome
     base, plus deletions) reaches ``min_alt`` reads and ``min_share`` of the
     depth, padded by ``padding`` and merged per sample and contig (gaps and
     islands over a running maximum in 10 kb-bin-free form: one window per
-    sample and contig over the few active positions).  Regions shorter than
+    sample and contig over the few active positions).  ``insertions``, from
+    :func:`insertion_counts`, count as evidence too.  Regions shorter than
     ``min_size`` are widened around their centre."""
     depth = F.col("a") + F.col("c") + F.col("g") + F.col("t") + F.col("n") + F.col("del")
     ref_count = (
@@ -401,6 +412,9 @@ def active_regions(piles: DataFrame, padding: int = 100, min_size: int = 100, mi
         .otherwise(F.lit(0))
     )
     alt = depth - ref_count
+    if insertions is not None:
+        piles = piles.join(insertions, ["sample", "contig", "pos"], "left")
+        alt = alt + F.coalesce("ins", F.lit(0))
     act = piles.where((alt >= min_alt) & (alt >= depth * min_share)).select(
         "sample", "contig", F.greatest(F.col("pos") - padding, F.lit(1)).alias("start"), (F.col("pos") + padding).alias("end")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import alignments as al
 from ..operators import mapping_stats as ms
 from ..sources.tables import load
-from .common import genome, output_dir, read_as
+from .common import Genome, genome, output_dir, read_as
 
 
 def _aln(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,13 +283,50 @@ def reference_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return calling.reference_blocks(calls)
 
 
+def _windows_and_reads(aln: DataFrame, piles: DataFrame, g: Genome) -> tuple[DataFrame, DataFrame]:
+    """Windows over the evidence against the reference in ``piles``, and the
+    reads that touch them."""
+    from ..operators import haplotypes as hp
+
+    regions = ms.active_regions(piles, insertions=ms.insertion_counts(aln))
+    windows = norm_materialize(hp.assembly_windows(regions, g.tiles, g.tile))
+    return windows, norm_materialize(hp.window_reads(aln, windows))
+
+
+def assembled_calls(aln: DataFrame, piles: DataFrame, g: Genome) -> DataFrame:
+    """Genotypes and phase of all variants on local haplotypes."""
+    from ..operators import haplotypes as hp
+
+    windows, reads = _windows_and_reads(aln, piles, g)
+    found = norm_materialize(hp.assemble_haplotypes(reads, windows))
+    return hp.haplotype_genotypes(norm_materialize(hp.weigh_reads(reads, found)), found)
+
+
+def assemble_haplotypes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's candidate haplotypes of the windows with evidence against
+    the reference inside the target regions, with their variants."""
+    from ..operators import haplotypes as hp
+
+    windows, reads = _windows_and_reads(_aln(spark, folder), _target_pileup(spark, folder), genome(spark, folder))
+    return hp.assemble_haplotypes(reads, windows)
+
+
+def phase_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls on local haplotypes with PGT, PID and PS where reads link them."""
+    calls = assembled_calls(_aln(spark, folder), norm_materialize(pileup(spark, folder)), genome(spark, folder))
+    return calls.where(F.col("gt") != F.array(F.lit(0), F.lit(0)))
+
+
 def call_sample_gvcfs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per-sample gVCF records (variant calls and reference blocks) inside
-    the target regions, written partitioned by sample (``gvcf``)."""
+    the target regions, written partitioned by sample (``gvcf``).  Insertions,
+    deletions and phase come from local haplotypes."""
     from ..operators import calling
 
     base = output_dir(spark, "call_sample_gvcfs", out)
-    calls = norm_materialize(calling.genotype_likelihoods(_target_pileup(spark, folder)))
+    piles = norm_materialize(_target_pileup(spark, folder))
+    assembled = assembled_calls(_aln(spark, folder), piles, genome(spark, folder))
+    calls = norm_materialize(calling.with_assembled(calling.genotype_likelihoods(piles), assembled))
     records = calling.gvcf_records(calls, calling.reference_blocks(calls))
     records.write.mode("overwrite").partitionBy("sample").parquet(f"{base}/gvcf")
     return read_as(spark, f"{base}/gvcf", records).select("sample", "contig", "pos", "end", "ref", "alts", "call")

@@ -19,6 +19,7 @@ from ..functions.intervals import overlapping_semi
 from ..sources import fastq
 from ..sources.genome import attach_base
 from ..sources.tables import load
+from .alignments import assembled_calls
 from .common import genome, output_dir, read_as
 from .reference import scored_modes
 from .variants import allele_frequency_report
@@ -95,7 +96,8 @@ def call_cohort(
     piles = attach_base(ms.pileup(aln), g.tiles, g.tile, "contig", "pos", "ref_base").withColumn("_e", F.col("pos"))
     regions = load(spark, folder, "target_regions").withColumn("_s", F.col("start0") + 1)
     piles = overlapping_semi(piles, regions, "pos", "_e", "_s", "end", left_max_length=1).drop("_e")
-    calls = norm.materialize(calling.genotype_likelihoods(piles))
+    piles = norm.materialize(piles)
+    calls = norm.materialize(calling.with_assembled(calling.genotype_likelihoods(piles), assembled_calls(aln, piles, g)))
     calling.gvcf_records(calls, calling.reference_blocks(calls)).write.mode("overwrite").parquet(f"{base}/gvcf")
     gvcf = spark.read.parquet(f"{base}/gvcf")
     samples = sorted(r["sample"] for r in gvcf.select("sample").distinct().collect())
