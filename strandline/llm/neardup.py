@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.llm.components import components
+from strandline.llm.pieces import distinct, sums, take_lists
 from strandline.session import shared_dir
 
 WORD = re.compile(r"[^ \t-\r]+")
@@ -72,7 +73,7 @@ class Shingler:
         for i in range(span):
             joined = (joined ^ hashes[i : i + len(joined)]) * np.uint64(0x9E3779B97F4A7C15)
             joined ^= joined >> np.uint64(29)
-        return np.unique(joined * np.uint64(0xBF58476D1CE4E5B9))
+        return distinct(joined * np.uint64(0xBF58476D1CE4E5B9))
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -89,14 +90,14 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(spaced) / np.log(BASE)), 0, 65_535).astype(np.uint16)
 
 
-def likely(registers: np.ndarray, sizes: np.ndarray, similarity: float, rows: slice) -> np.ndarray:
-    """Which pairs of ``rows`` with all sets may reach ``similarity``, by the
-    joint likelihood of their registers and set sizes."""
-    a, b = registers[rows, None], registers[None]
+def likely(registers: np.ndarray, sizes: np.ndarray, similarity: float, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which pairs of ``some`` sets with ``others`` may reach ``similarity``, by
+    the joint likelihood of their registers and set sizes."""
+    a, b = registers[some, None], registers[others][None]
     more = (a > b).sum(2, dtype=np.int16).astype(np.float32)
     less = (a < b).sum(2, dtype=np.int16).astype(np.float32)
     same = REGISTERS - more - less
-    share = (sizes[rows, None] / (sizes[rows, None] + sizes[None])).astype(np.float32)
+    share = (sizes[some, None] / (sizes[some, None] + sizes[others][None])).astype(np.float32)
 
     def fit(j: float) -> np.ndarray:
         only_a, only_b = share - (1 - share) * j, (1 - share) - share * j
@@ -111,40 +112,38 @@ def likely(registers: np.ndarray, sizes: np.ndarray, similarity: float, rows: sl
 
 def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the sets of a block into the same components as all
-    pairs with 100 * intersection >= percent * union would."""
+    pairs with 100 * intersection >= percent * union would.
+
+    A set that is reached is only compared with those not reached yet.  Near
+    copies are reached from the first of them, so memory and time grow with
+    their number and not with its square.
+    """
     sizes = np.array([len(x) for x in sets])
     registers = np.stack([sketch(x) for x in sets])
-    step = max(1, 4_000_000 // (len(sets) * REGISTERS))
-    maybe = np.concatenate([likely(registers, sizes, percent / 100, slice(i, i + step)) for i in range(0, len(sets), step)])
-    np.fill_diagonal(maybe, False)
-    kept = np.flatnonzero(maybe.any(1))
-    if not len(kept):
-        return []
-    # Shingles of one set only add nothing to an intersection.
-    owner = np.repeat(np.arange(len(kept)), sizes[kept])
-    _, which, count = np.unique(np.concatenate([sets[i] for i in kept]), return_inverse=True, return_counts=True)
-    shared = count[which] > 1
-    owner, which = owner[shared], which[shared]
-    order = np.argsort(which, kind="stable")
-    owner, column = owner[order], np.unique(which[order], return_inverse=True)[1]
-    common, width = np.zeros((len(kept), len(kept)), np.float32), 1024
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        low, high = np.searchsorted(column, [start, start + width])
-        part = np.zeros((len(kept), width), np.float32)
-        part[owner[low:high], column[low:high] - start] = 1
-        common += part @ part.T
-    union = sizes[kept, None] + sizes[None, kept] - common
-    linked = maybe[np.ix_(kept, kept)] & (100 * common.astype(np.int64) >= percent * union.astype(np.int64))
-    out, fresh = [], np.ones(len(kept), bool)
-    for first in range(len(kept)):
-        if fresh[first]:
-            fresh[first], front = False, [first]
-            while front:
-                at = front.pop()
-                new = np.flatnonzero(linked[at] & fresh)
+    _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    marked, fresh = np.zeros(int(shingles.max(initial=-1)) + 1, bool), np.ones(len(sets), bool)
+    out = []
+    for first in range(len(sets)):
+        if not fresh[first]:
+            continue
+        fresh[first], front = False, [first]
+        while front and fresh.any():
+            rest = np.flatnonzero(fresh)
+            step = max(1, 4_000_000 // (len(rest) * REGISTERS))
+            reached, front = front[:step], front[step:]
+            for at, maybe in zip(reached, likely(registers, sizes, percent / 100, np.array(reached), rest)):
+                near = rest[maybe & fresh[rest]]
+                if not len(near):
+                    continue
+                own = shingles[ends[at] - sizes[at] : ends[at]]
+                marked[own] = True
+                common = sums(marked[take_lists(shingles, sizes, near)], np.concatenate([[0], np.cumsum(sizes[near])]))
+                marked[own] = False
+                new = near[100 * common >= percent * (sizes[at] + sizes[near] - common)].tolist()
                 fresh[new] = False
-                front += new.tolist()
-                out += [(int(kept[at]), int(kept[x])) for x in new]
+                front += new
+                out += [(at, x) for x in new]
     return out
 
 
@@ -157,7 +156,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Z in lower case.  ``component_id`` is the smallest id that links lead to.
     Null, empty and blank texts are linked with nothing, their own copies
     included.  Ids must be whole numbers; rows that repeat an id are one
-    document to the links, and rows with a null id stay by themselves.
+    document to the links, with the first of their texts in the order of bytes,
+    and rows with a null id stay by themselves.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             out += [(ids[a], ids[b]) for a, b in links([shingler(t) for t in cluster["text"]], percent)]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    one_each = texts.join(clusters.select(F.col("node").alias("id")), "id").dropDuplicates(["id"])
+    one_each = texts.join(clusters.select(F.col("node").alias("id")), "id").groupBy("id").agg(F.min("text").alias("text"))
     compared = cells.join(one_each.withColumnRenamed("id", "node"), "node").groupBy("bin", "i", "j").applyInPandas(compare, "a long, b long")
     linked = components(compared)
     firsts = classes.select("whole", "first").join(linked.withColumnRenamed("node", "first"), "first", "left")

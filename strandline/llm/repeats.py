@@ -20,7 +20,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.session import run_dir
@@ -198,8 +198,9 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = MOST_STRETCHES) -> DataFrame:
     """``doc``, ``start`` and ``end`` of bytes covered by passages that also
     start earlier, in a document of a smaller id or further left in the same.
-    Spans of a document may touch and overlap.  ``docs`` has ``doc`` and
-    ``text``."""
+    Spans of a document may touch and overlap.  ``docs`` has ``doc``, ``text``
+    and ``base``, which is added to the places of the text: texts of one id
+    follow each other without touching."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -217,15 +218,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = MOST_STRET
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text, base in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py().encode()
                 values, starts, ends, twice = stretches(data, repeated.value, length)
                 if len(values):
                     marks = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist())]
-                    columns = [pa.array(values), pa.array([doc] * len(values), pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(twice), pa.array(marks, pa.binary())]
+                    columns = [pa.array(values), pa.array([doc] * len(values), pa.int64()), pa.array(starts + base), pa.array(ends + base), pa.array(twice), pa.array(marks, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["gram", "doc", "start", "end", "twice", "digest"])
 
-    marked = docs.select("doc", "text").mapInArrow(lambda batches: _together(digests(batches)), "gram long, doc long, start int, end int, twice boolean, digest binary")
+    marked = docs.select("doc", "text", "base").mapInArrow(lambda batches: _together(digests(batches)), "gram long, doc long, start long, end long, twice boolean, digest binary")
     held = stored(marked, "stretches")
     place = F.struct("doc", "start")
     firsts = stored(held.groupBy("gram", "digest").agg(F.min(place).alias("first"), F.max("twice").alias("twice")), "firsts")
@@ -235,20 +236,20 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = MOST_STRET
     # may repeat within itself.
     number = firsts.groupBy("gram").agg(F.count("*").alias("number"), F.max("twice").alias("twice")).where("number > 1 or twice")
     unsettled = stored(firsts.drop("twice").join(number, "gram").select("gram", "first.doc", "first.start", "number"), "unsettled")
-    wanted = spark.sparkContext.broadcast(_bit_map(unsettled.select(F.expr("gram ^ doc ^ shiftleft(cast(start as long), 12)"))))
+    wanted = spark.sparkContext.broadcast(_bit_map(unsettled.select(F.expr("gram ^ doc ^ shiftleft(start, 12)"))))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text, base in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py().encode()
                 values, starts, ends, _ = stretches(data, repeated.value, length)
-                hit = _has(wanted.value, values ^ doc ^ (starts << 12))
+                hit = _has(wanted.value, values ^ doc ^ (starts + base << 12))
                 if hit.any():
                     parts = [data[a:b] for a, b in zip(starts[hit].tolist(), ends[hit].tolist())]
-                    columns = [pa.array(values[hit]), pa.array([doc] * len(parts), pa.int64()), pa.array(starts[hit], pa.int32()), pa.array(parts, pa.binary())]
+                    columns = [pa.array(values[hit]), pa.array([doc] * len(parts), pa.int64()), pa.array(starts[hit] + base), pa.array(parts, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["gram", "doc", "start", "stretch"])
 
-    found = docs.select("doc", "text").mapInArrow(lambda batches: _together(texts(batches)), "gram long, doc long, start int, stretch binary")
+    found = docs.select("doc", "text", "base").mapInArrow(lambda batches: _together(texts(batches)), "gram long, doc long, start long, stretch binary")
     # Rows that repeat an id may bring the same stretch of the same place twice.
     rest = stored(found.join(unsettled, ["gram", "doc", "start"]).dropDuplicates(["gram", "doc", "start", "stretch"]), "texts")
 
@@ -275,7 +276,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, most: int = MOST_STRET
             yield settle(pd.concat(waiting))
 
     usual = rest.where(F.col("number") <= most).repartition("gram").sortWithinPartitions("gram").drop("number")
-    sorted_out = usual.mapInPandas(compare, "doc long, start int, end int")
+    sorted_out = usual.mapInPandas(compare, "doc long, start long, end long")
     common = rest.where(F.col("number") > most)
     single = common.select("doc", F.explode(F.sequence(F.lit(0), F.length("stretch") - length)).alias("at"), "start", "stretch")
     single = single.select("doc", (F.col("start") + F.col("at")).alias("start"), F.substring("stretch", F.col("at") + 1, F.lit(length)).alias("passage"))
@@ -290,13 +291,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     of ``docs``.
 
     Texts count as UTF-8; null and short texts lose nothing.  Ids must be whole
-    numbers: they order the documents.  Rows that repeat an id count as the
-    same document, so copies among them stay; rows with a null id stay whole
-    and take no part.  An empty table gives an empty result.
+    numbers: they order the documents.  Different texts of one id count one after
+    the other, in an order that only depends on them; equal rows count once, so
+    both stay whole.  Rows with a null id stay whole and take no part.  An empty
+    table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    hashes = texts.where("doc is not null").select("doc", "hash").distinct()
+    several = hashes.groupBy("doc").count().where("count > 1").select("doc")
+    number = F.row_number().over(Window.partitionBy("doc").orderBy("hash"))
+    path = run_dir(docs.sparkSession, "repeated-ids")
+    hashes.join(several, "doc").select("doc", "hash", F.shiftleft(number.cast("long"), 32).alias("base")).write.parquet(path)
+    bases = docs.sparkSession.read.schema("doc long, hash long, base long").parquet(path)
+    texts = texts.join(bases, ["doc", "hash"], "left").select("doc", "text", F.coalesce("base", F.lit(0).cast("long")).alias("base"))
     spans = repeated_spans(texts.where("doc is not null"), length)
-    by_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    base = F.shiftleft(F.shiftright("start", 32), 32)
+    span = F.struct((F.col("start") - base).cast("int").alias("start"), (F.col("end") - base).cast("int").alias("end"))
+    by_doc = spans.groupBy("doc", base.alias("base")).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -318,4 +329,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(merged, span), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "spans", "kept"])
 
-    return texts.join(by_doc, "doc", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary")
+    return texts.join(by_doc, ["doc", "base"], "left").select("doc", "text", "spans").mapInArrow(cut, "id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary")

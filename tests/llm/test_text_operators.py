@@ -154,6 +154,14 @@ def test_repeats_equal_brute_force(spark, most, monkeypatch):
     assert got == brute_force_repeats({i: t.encode() for i, t in enumerate(texts)}, 100)
 
 
+def test_repeats_keep_unique_texts_of_repeated_ids(spark):
+    draw = random.Random(21)
+    known, unique, other = (prose(draw, 60) for _ in range(3))
+    docs = table(spark, [(1, known, "a"), (5, known, "a"), (5, unique, "a"), (5, unique, "a"), (9, unique + other, "a")])
+    got = sorted((r["id"], bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs).collect())
+    assert got == sorted([(1, known), (5, ""), (5, unique), (5, unique), (9, other)])
+
+
 def test_repeats_odd_rows(odd_rows, no_rows):
     got = repeats.remove_repeats(odd_rows).collect()
     assert len(got) == 5 and sum(r["n_removed"] for r in got) == 0
