@@ -124,6 +124,26 @@ def test_surrogates_stay_distinct(spark):
         assert len(got) == len(new) == number and not new & {r["mention"] for r in got}
 
 
+def test_formats_with_little_room_get_longer(spark):
+    addresses = spark.range(60).select(F.concat_ws("@", F.floor(F.col("id") / 10).cast("string"), F.concat((F.col("id") % 10).cast("string"), F.lit(".com"))).alias("mention"))
+    got = surrogates.assign(addresses, "key").collect()
+    new = {r["replacement"] for r in got}
+    assert len(got) == len(new) == 60 and not new & {r["mention"] for r in got}
+    assert all(n.endswith(".com") and "@" in n for n in new)
+
+
+def test_whole_entities_of_any_script_are_replaced(spark):
+    token = "eyJhbGciOi.eyJzdWIiOi." + "Ab9_" * 90
+    texts = ["Write to müller@firma.de or josé@mail.com.", f"token={token} end", "version 1.2.3.4 at 10.20.30.40", "Κ. Παπαδόπουλος, Mr. Smith, Mr. John Smith and Dr. John Smith"]
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(table(spark, [(i, t, "a") for i, t in enumerate(texts)]), "key").collect()}
+    assert not any(x in got[0] for x in ("müller", "ller@", "firma", "josé", "jos", "@mail"))
+    assert got[1].endswith(" end") and len(got[1]) == len(texts[1]) and "Ab9_" not in got[1] and "eyJ" not in got[1]
+    assert got[2].startswith("version 1.2.3.4 at ") and "10.20.30.40" not in got[2]
+    greek, *others = got[3].replace(" and ", ", ").split(", ")
+    assert all("Ͱ" <= c <= "Ͽ" for c in greek.split()[1])
+    assert len({x.split()[-1] for x in others}) == 1 and others[1].split()[1:] == others[2].split()[1:] and "Smith" not in got[3]
+
+
 def test_surrogates_odd_rows(odd_rows, no_rows):
     assert sorted(map(str, surrogates.replace_entities(odd_rows, "key").collect())) == sorted(map(str, odd_rows.collect()))
     assert surrogates.replace_entities(no_rows, "key").count() == 0
