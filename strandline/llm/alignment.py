@@ -33,6 +33,8 @@ from strandline.session import run_dir
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 3_000_000
+#: Pieces that a task remembers; it needs its memory for the alignments.
+KEPT_PIECES = 150_000
 #: One in so many ends is looked up first, and the others start from there.
 LANDMARK = 16
 
@@ -113,7 +115,7 @@ def _tokenizers(byte_level: str, with_fallback: str) -> tuple[Tokens, Tokens]:
     their files."""
     from sentencepiece import SentencePieceProcessor
 
-    a = file_encoder(byte_level)
+    a = file_encoder(byte_level, KEPT_PIECES)
     b = SentencePieceProcessor(model_file=with_fallback)
     names = [b.id_to_piece(i) for i in range(b.get_piece_size())]
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.llm.pieces import runs
-from strandline.llm.tokens import PieceEncoder
+from strandline.llm.tokens import KEPT_PIECES, PieceEncoder
 
 BLOCK_BITS = 512
 #: Bytes of text in a segment.
@@ -75,7 +75,7 @@ def unpack(levels: list[Level]) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def file_encoder(path: str) -> PieceEncoder:
+def file_encoder(path: str, kept: int = KEPT_PIECES) -> PieceEncoder:
     """The encoder of a byte-level tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -88,7 +88,7 @@ def file_encoder(path: str) -> PieceEncoder:
     others = [b for b in range(256) if b not in plain]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     spelling = [bytes(map(letters.__getitem__, coder.id_to_token(i))) for i in range(coder.get_vocab_size())]
-    return PieceEncoder(lambda texts: [x.ids for x in coder.encode_batch_fast(texts, add_special_tokens=False)], spelling)
+    return PieceEncoder(lambda texts: [x.ids for x in coder.encode_batch_fast(texts, add_special_tokens=False)], spelling, kept)
 
 
 def write_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:

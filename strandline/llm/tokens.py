@@ -45,12 +45,13 @@ class PieceEncoder:
     """Encodes texts by encoding each distinct piece of them once.
 
     ``encode_texts`` turns a list of strings into their ids, and
-    ``token_bytes`` has the bytes of each id.  Pieces end where every text has
+    ``token_bytes`` has the bytes of each id.  The encoder starts to remember
+    anew when it knows more than ``kept`` pieces.  Pieces end where every text has
     a boundary, so joined ids equal those of the text.
     """
 
-    def __init__(self, encode_texts: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]):
-        self.encode_texts, self.token_bytes = encode_texts, token_bytes
+    def __init__(self, encode_texts: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes], kept: int = KEPT_PIECES):
+        self.encode_texts, self.token_bytes, self.kept = encode_texts, token_bytes, kept
         self.token_sizes = np.array([len(t) for t in token_bytes])
         self.known: dict[str, bytes] = {}
 
@@ -71,7 +72,7 @@ class PieceEncoder:
         """The ids of all texts in a row, and the number of ids of each."""
         bounds, found = cut(texts, word_starts)
         pieces = found.dictionary.to_pylist()
-        if len(self.known) > KEPT_PIECES:
+        if len(self.known) > self.kept:
             self.known.clear()
         if new := [p for p in pieces if p not in self.known]:
             self._learn(new)
