@@ -32,7 +32,7 @@ from strandline.llm.pieces import cut, runs, single_spaces, sums, take_lists, te
 from strandline.session import run_dir
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_000_000
 #: Pieces that a task remembers; it needs its memory for the alignments.
 KEPT_PIECES = 150_000
 #: One in so many ends is looked up first, and the others start from there.
