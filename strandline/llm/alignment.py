@@ -32,7 +32,7 @@ from strandline.llm.pieces import cut, runs, single_spaces, sums, take_lists, te
 from strandline.session import run_dir
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 2_000_000
 #: Pieces that a task remembers; it needs its memory for the alignments.
 KEPT_PIECES = 150_000
 #: One in so many ends is looked up first, and the others start from there.
@@ -178,6 +178,25 @@ def align_texts(texts: pa.Array, a: Tokens, b: Tokens) -> dict[str, np.ndarray |
     }
 
 
+def as_row(values: pa.Array) -> pa.ListArray:
+    """All values as one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def packed(lists: dict[str, pa.Array]) -> bytes:
+    """Arrays of any lengths, compressed."""
+    batch = pa.RecordBatch.from_pydict({k: as_row(v) for k, v in lists.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> dict[str, pa.Array]:
+    batch = pa.ipc.open_stream(data).read_next_batch()
+    return {name: column.flatten() for name, column in zip(batch.schema.names, batch.columns)}
+
+
 def align(docs: DataFrame, byte_level: str, with_fallback: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align the tokens of two tokenizers over whole texts.
 
@@ -204,14 +223,14 @@ def align(docs: DataFrame, byte_level: str, with_fallback: str, id_col: str = "d
             for start, end in runs(batch.column(1), BLOCK_BYTES):
                 found = align_texts(batch.column(1).slice(start, end - start), a, b)
                 lists = {"id": batch.column(0).slice(start, end - start)} | {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in found.items()}
-                columns = {"block": pa.array([number], pa.int64())} | {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in lists.items()}
+                pairs, times = (as_row(lists.pop(k)) for k in ("pairs", "times"))
+                columns = {"block": pa.array([number], pa.int64()), "pairs": pairs, "times": times, "rest": pa.array([packed(lists)], pa.binary())}
                 yield pa.RecordBatch.from_pydict(columns)
                 number += 1
 
-    fields = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, words int, n_words bigint, links int, links_of_piece bigint, pairs bigint, times bigint"
-    schema = f"block long, id array<{id_type}>, " + ", ".join(f"{n} array<{t}>" for n, t in map(str.split, fields.split(", ")))
+    schema = "block long, pairs array<long>, times array<long>, rest binary"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # Small row groups keep the wide rows of a reader's batch few.
+    # Small row groups keep the long rows of a reader's batch few.
     texts.mapInArrow(blocks, schema).write.option("parquet.block.size", 16 << 20).parquet(path)
     stored = spark.read.schema(schema).parquet(path)
 
@@ -222,7 +241,7 @@ def align(docs: DataFrame, byte_level: str, with_fallback: str, id_col: str = "d
     counted = own.select("user", "pairs").join(totals.withColumn("best", F.col("count") == most), "pairs")
 
     def documents(block: pa.Table, counts: pa.Table) -> pa.Table:
-        row = {name: block.column(name).combine_chunks().flatten() for name in block.column_names if name != "block"}
+        row = unpacked(block.column("rest")[0].as_py())
         order = np.argsort(counts.column("pairs").to_numpy())
         links = row["links"].to_numpy()
         piece = np.concatenate([[0], np.cumsum(row["links_of_piece"].to_numpy())])
@@ -231,6 +250,6 @@ def align(docs: DataFrame, byte_level: str, with_fallback: str, id_col: str = "d
         groups = _lists(row["groups"].take(pa.array(words)), bounds, ";")
         return pa.table({n: row[n] for n in ("id", "n_a", "n_b", "n_groups", "n_links")} | {"groups": groups, "n_best": totals[0], "count_sum": totals[1]})
 
-    return stored.groupBy("block").cogroup(counted.groupBy("user")).applyInArrow(
+    return stored.select("block", "rest").groupBy("block").cogroup(counted.groupBy("user")).applyInArrow(
         documents, f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
     )
