@@ -32,9 +32,9 @@ from strandline.llm.pieces import cut, runs, single_spaces, sums, take_lists, te
 from strandline.session import run_dir
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 #: Pieces that a task remembers; it needs its memory for the alignments.
-KEPT_PIECES = 150_000
+KEPT_PIECES = 60_000
 #: One in so many ends is looked up first, and the others start from there.
 LANDMARK = 16
 
@@ -227,6 +227,7 @@ def align(docs: DataFrame, byte_level: str, with_fallback: str, id_col: str = "d
                 columns = {"block": pa.array([number], pa.int64()), "pairs": pairs, "times": times, "rest": pa.array([packed(lists)], pa.binary())}
                 yield pa.RecordBatch.from_pydict(columns)
                 number += 1
+                pa.default_memory_pool().release_unused()
 
     schema = "block long, pairs array<long>, times array<long>, rest binary"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
