@@ -14,10 +14,12 @@ from ..operators import normalize as norm
 from ..operators.alignments import mark_duplicates
 from ..operators.genome_prep import seed_table as seed_table_op
 from ..operators.site_evidence import annotate_from_calls, annotate_sites
+from ..operators.supplied import compare_supplied, expected_sequences, unknown_sequences
 from ..sources import fastq
 from ..sources import gff
 from ..sources.genome import sequence_dictionary
 from ..sources.tables import load
+from ..sources.text import fasta_tiles
 from ..sources.tsv import write_tsv, write_wide
 from . import reads as reads_plans
 from . import variants as vjobs
@@ -84,6 +86,19 @@ def build_transcripts_job(spark: SparkSession, folder: str, out: str | None = No
     return stored
 
 
+def check_transcripts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Compare the spliced coding sequences and proteins with those supplied as
+    FASTA files, before the effect database is used.  Writes the comparison
+    (``checks``) and the supplied sequences of no known transcript (``unknown``);
+    returns the comparison."""
+    base = output_dir(spark, "check_transcripts", out)
+    supplied = fasta_tiles(load(spark, folder, "text_files"), load(spark, folder, "text_lines"))
+    expected = norm.materialize(expected_sequences(transcripts(spark, folder)))
+    unknown_sequences(supplied, expected).write.mode("overwrite").parquet(f"{base}/unknown")
+    compare_supplied(supplied, expected).write.mode("overwrite").parquet(f"{base}/checks")
+    return spark.read.parquet(f"{base}/checks")
+
+
 def predict_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Codon effects of single-base substitutions on checked transcripts."""
     features = load(spark, folder, "features")
