@@ -94,7 +94,6 @@ class Tokens:
         self.encode = encode
         self.sizes = np.array([len(t) for t in token_bytes])
         self.spelling = np.frombuffer(b"".join(token_bytes), np.uint8)
-        self.names = pa.array([str(i) for i in range(len(token_bytes))])
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids, their number in each piece, and whether they spell it."""
@@ -136,8 +135,9 @@ def align_texts(texts: pa.Array, a: Tokens, b: Tokens) -> dict[str, np.ndarray |
     """Align the tokens of each text, with a space put before it.
 
     Texts without tokens, and those that the tokens don't spell, have none.
-    ``words`` has the piece at each place of the texts, ``groups`` the groups of
-    each piece, and ``links`` the pair of each of its links.
+    ``words`` has the piece at each place of the texts, ``links`` the pair of each
+    link of a piece, and ``new`` which tokens of a link the one before it lacks:
+    1 for the first, 2 for the second, 3 for both, which begins a group.
     """
     texts = texts.fill_null("")
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
@@ -154,8 +154,7 @@ def align_texts(texts: pa.Array, a: Tokens, b: Tokens) -> dict[str, np.ndarray |
     piece_of = np.repeat(np.arange(len(pieces)), n_a)
     n_groups = np.bincount(piece_of[common_a], minlength=len(pieces))
     n_links = np.bincount(piece_of[left], minlength=len(pieces))
-    sides = [_lists(t.names.take(pa.array(ids)), np.concatenate([[0], common + 1]), ",") for t, ids, common in ((a, ids_a, common_a), (b, ids_b, common_b))]
-    groups = _lists(pc.binary_join_element_wise(*sides, "|"), np.concatenate([[0], np.cumsum(n_groups)]), ";")
+    new = (np.diff(left, prepend=-1) != 0) + 2 * (np.diff(right, prepend=-1) != 0)
 
     words = found.indices.to_numpy()
     spelled = sums(~good[words], bounds) == 0
@@ -168,16 +167,27 @@ def align_texts(texts: pa.Array, a: Tokens, b: Tokens) -> dict[str, np.ndarray |
         "n_b": sums(n_b[words], bounds),
         "n_groups": sums(n_groups[words], bounds),
         "n_links": sums(n_links[words], bounds),
-        "groups": groups,
         "words": words.astype(np.int32),
         "n_words": np.diff(bounds),
         "links": which.astype(np.int32),
         "links_of_piece": n_links,
+        "new": new.astype(np.uint8),
         "pairs": pairs,
         "times": np.bincount(which, np.repeat(times, n_links), len(pairs)).astype(np.int64),
     }
 
 
+def groups_of_pieces(pairs: np.ndarray, new: np.ndarray, piece: np.ndarray) -> pa.Array:
+    """The groups of each piece as text, from the pair of ids of each link.
+    ``piece`` has the place of each piece's first link, and the end."""
+    starts = np.flatnonzero(new == 3)
+    sides = []
+    for bit, ids in ((1, pairs >> 32), (2, pairs & 0xFFFFFFFF)):
+        at = np.flatnonzero(new & bit)
+        sides.append(_lists(pa.array(ids[at]).cast(pa.string()), np.append(np.searchsorted(at, starts), len(at)), ","))
+    return _lists(pc.binary_join_element_wise(*sides, "|"), np.searchsorted(starts, piece), ";")
+
+
 def as_row(values: pa.Array) -> pa.ListArray:
     """All values as one row."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -248,7 +258,8 @@ def align(docs: DataFrame, byte_level: str, with_fallback: str, id_col: str = "d
         piece = np.concatenate([[0], np.cumsum(row["links_of_piece"].to_numpy())])
         words, bounds = row["words"].to_numpy(), np.concatenate([[0], np.cumsum(row["n_words"].to_numpy())])
         totals = [sums(sums(counts.column(c).to_numpy()[order][links], piece)[words], bounds) for c in ("best", "count")]
-        groups = _lists(row["groups"].take(pa.array(words)), bounds, ";")
+        groups = groups_of_pieces(counts.column("pairs").to_numpy()[order][links], row["new"].to_numpy(), piece)
+        groups = _lists(groups.take(pa.array(words)), bounds, ";")
         return pa.table({n: row[n] for n in ("id", "n_a", "n_b", "n_groups", "n_links")} | {"groups": groups, "n_best": totals[0], "count_sum": totals[1]})
 
     return stored.select("block", "rest").groupBy("block").cogroup(counted.groupBy("user")).applyInArrow(
