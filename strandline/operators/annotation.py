@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.intervals import DEFAULT_BIN, bin_of, bins_of
+from ..functions.intervals import DEFAULT_BIN, bin_of, bins_of, overlap_pairs, overlapping_semi
 from ..functions.sequence import START_CODON, STOP, amino_acid, complement, reverse_complement, translate
 from ..sources.genome import genome_windows
 from ..sources.gff import parse_gff
+from .hgvs import changed_bases
 
 
 def first_replaced(text, old: str, new: str):
@@ -162,61 +163,87 @@ def transcript_models(features: DataFrame) -> DataFrame:
     return mrna.join(segs, "transcript_id", "left")
 
 
+def neighbour_genes(models: DataFrame) -> DataFrame:
+    """Stretches between genes: ``_gc, _gap_start, _gap_end, _between``, the
+    last one of a contig open (null ``_gap_end``).  ``_between`` names the genes
+    on both sides as ``a-b``."""
+    along = Window.partitionBy("contig").orderBy("start", "end", "transcript_id")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    furthest = F.max(F.struct("end", "gene_id")).over(so_far)
+    x = models.select("contig", "start", furthest.alias("_left"), F.lead("start").over(along).alias("_next"), F.lead("gene_id").over(along).alias("_right"), F.row_number().over(along).alias("_n"), "gene_id")
+    name = lambda left, right: F.concat(F.coalesce(left, F.lit("")), F.lit("-"), F.coalesce(right, F.lit("")))
+    left = F.col("_left")
+    behind = F.struct((left["end"] + 1).alias("s"), (F.col("_next") - 1).alias("e"), name(left["gene_id"], F.col("_right")).alias("g"))
+    ahead = F.when(F.col("_n") == 1, F.struct(F.lit(1).cast("long").alias("s"), (F.col("start") - 1).alias("e"), name(F.lit(None), F.col("gene_id")).alias("g")))
+    gaps = x.select(F.col("contig").alias("_gc"), F.explode(F.array_compact(F.array(ahead, behind))).alias("_g"))
+    return gaps.select("_gc", F.col("_g.s").alias("_gap_start"), F.col("_g.e").alias("_gap_end"), F.col("_g.g").alias("_between")).where(
+        F.col("_gap_end").isNull() | (F.col("_gap_end") >= F.col("_gap_start"))
+    )
+
+
 def locate_variants(records: DataFrame, models: DataFrame, flank: int = 5000, splice: int = 2, splice_region: int = 8, bin_size: int = DEFAULT_BIN) -> DataFrame:
     """Place each record relative to every transcript within ``flank``
     bases: ``upstream``/``downstream`` (by strand, with distance),
     ``5_prime_UTR``/``3_prime_UTR``, ``exon`` (with rank in transcript
     order), ``splice_site`` (intron base within ``splice`` of an exon),
-    ``splice_region`` (within ``splice_region``), ``intron`` (with rank);
-    records near no transcript are ``intergenic``.  Transcript spans widened
-    by the flank are joined to records on ``(contig, bin)``."""
-    from ..functions.intervals import overlap_pairs, overlapping_semi
+    ``splice_region`` (within ``splice_region``), ``intron`` (with rank).
 
+    The bases that a record changes decide, not the one that anchors it; an
+    insertion lies in what surrounds it on both sides.  A record that reaches
+    from an exon into a splice site counts as the latter.  Records near no
+    transcript are ``intergenic``, with the genes on both sides as ``gene_id``.
+    Transcript spans widened by the flank are joined on ``(contig, bin)``."""
     m = models.select(
         F.col("contig").alias("_mc"), "transcript_id", "gene_id", "strand", F.col("start").alias("_ts"), F.col("end").alias("_te"),
         "exons", "utr5", "utr3",
         F.greatest(F.col("start") - flank, F.lit(1)).alias("_fs"), (F.col("end") + flank).alias("_fe"),
     )
-    r = records.withColumn("_p", F.col("pos"))
-    pairs = overlap_pairs(r, m, "pos", "_p", "_fs", "_fe", left_contig="contig", right_contig="_mc", size=bin_size)
-    p = F.col("pos")
+    r = changed_bases(records).withColumn("_low", F.least("first", "last")).withColumn("_high", F.greatest("first", "last"))
+    pairs = overlap_pairs(r, m, "_low", "_high", "_fs", "_fe", left_contig="contig", right_contig="_mc", size=bin_size)
+    # only the part within the transcript counts
+    pairs = pairs.withColumn("_f", F.greatest("first", "_ts")).withColumn("_l", F.least("last", "_te"))
+    first, last = F.col("_f"), F.col("_l")
     minus = F.col("strand") == "-"
     n_ex = F.size("exons")
-    ex_idx = F.array_position(F.transform("exons", lambda e: (p >= e["s"]) & (p <= e["e"])), True)
-    in_utr5 = F.exists("utr5", lambda e: (p >= e["s"]) & (p <= e["e"]))
-    in_utr3 = F.exists("utr3", lambda e: (p >= e["s"]) & (p <= e["e"]))
-    near = F.aggregate(
+    touches = lambda s, e: (first <= e) & (last >= s)
+    within = lambda x: touches(x["s"], x["e"]) & (first >= x["s"]) & (last <= x["e"])
+    in_exon = F.exists("exons", within)
+    ex_idx = F.array_position(F.transform("exons", lambda e: touches(e["s"], e["e"])), True)
+    at_splice = F.exists(
         "exons",
-        F.lit(1 << 30).cast("long"),
-        lambda acc, e: F.least(acc, F.when(p < e["s"], e["s"] - p).when(p > e["e"], p - e["e"]).otherwise(F.lit(1 << 30).cast("long"))),
+        lambda e: ((e["e"] < F.col("_te")) & touches(e["e"] + 1, e["e"] + splice)) | ((e["s"] > F.col("_ts")) & touches(e["s"] - splice, e["s"] - 1)),
     )
-    intron_idx = F.size(F.filter("exons", lambda e: e["e"] < p))
-    upstream = F.when(minus, p > F.col("_te")).otherwise(p < F.col("_ts"))
-    before = p < F.col("_ts")
-    after = p > F.col("_te")
-    dist = F.when(before, F.col("_ts") - p).when(after, p - F.col("_te"))
+    far = F.lit(1 << 30).cast("long")
+    near = F.aggregate("exons", far, lambda acc, e: F.least(acc, F.when(last < e["s"], e["s"] - last).when(first > e["e"], first - e["e"]).otherwise(far)))
+    intron_idx = F.size(F.filter("exons", lambda e: e["e"] < first))
+    before, after = F.col("last") < F.col("_ts"), F.col("first") > F.col("_te")
+    upstream = F.when(minus, after).otherwise(before)
+    dist = F.when(before, F.greatest(F.col("_ts") - F.col("_high"), F.lit(1))).when(after, F.greatest(F.col("_low") - F.col("_te"), F.lit(1)))
     location = (
         F.when(before | after, F.when(upstream, F.lit("upstream")).otherwise(F.lit("downstream")))
-        .when(in_utr5, F.lit("5_prime_UTR"))
-        .when(in_utr3, F.lit("3_prime_UTR"))
+        .when(F.exists("utr5", within), F.lit("5_prime_UTR"))
+        .when(F.exists("utr3", within), F.lit("3_prime_UTR"))
+        .when(~in_exon & at_splice, F.lit("splice_site"))
         .when(ex_idx > 0, F.lit("exon"))
-        .when(near <= splice, F.lit("splice_site"))
         .when(near <= splice_region, F.lit("splice_region"))
         .otherwise(F.lit("intron"))
     )
-    rank = (
-        F.when(ex_idx > 0, F.when(minus, n_ex - ex_idx + 1).otherwise(ex_idx))
-        .when(~before & ~after & (n_ex > 0), F.when(minus, n_ex - intron_idx).otherwise(intron_idx))
+    rank = F.when(~before & ~after & (ex_idx > 0), F.when(minus, n_ex - ex_idx + 1).otherwise(ex_idx)).when(
+        ~before & ~after & (n_ex > 0), F.when(minus, n_ex - intron_idx).otherwise(intron_idx)
     )
     located = pairs.select(
-        *[c for c in records.columns], "transcript_id", "gene_id", location.alias("location"), rank.cast("int").alias("rank"), dist.cast("long").alias("distance")
+        *records.columns, "transcript_id", "gene_id", location.alias("location"), rank.cast("int").alias("rank"), dist.cast("long").alias("distance")
     )
     spans = models.select("contig", F.greatest(F.col("start") - flank, F.lit(1)).alias("_fs"), (F.col("end") + flank).alias("_fe"))
-    alone = overlapping_semi(r, spans, "pos", "_p", "_fs", "_fe", size=bin_size, anti=True, left_max_length=1)
+    alone = overlapping_semi(r, spans, "_low", "_high", "_fs", "_fe", size=bin_size, anti=True)
+    # a contig has few gaps between genes, each with its place among them
+    gaps = neighbour_genes(models).groupBy("_gc").agg(F.array_sort(F.collect_list(F.struct("_gap_start", "_between"))).alias("_gaps"))
+    alone = alone.join(gaps, F.col("contig") == F.col("_gc"), "left")
+    gap = F.try_element_at(F.filter("_gaps", lambda g: g["_gap_start"] <= F.col("_low")), F.lit(-1))
     intergenic = alone.select(
         *records.columns,
         F.lit(None).cast("string").alias("transcript_id"),
-        F.lit(None).cast("string").alias("gene_id"),
+        gap["_between"].alias("gene_id"),
         F.lit("intergenic").alias("location"),
         F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("long").alias("distance"),
@@ -245,13 +272,16 @@ ANN_FIELDS = (
 IMPACT_ORDER = ("HIGH", "MODERATE", "LOW", "MODIFIER")
 
 
-def annotation_entries(located: DataFrame, effects: DataFrame) -> DataFrame:
+def annotation_entries(located: DataFrame, effects: DataFrame, indels: DataFrame) -> DataFrame:
     """One ANN entry per record (``_rid``) and transcript: the location term
     (coding terms from ``effects`` for substitutions, frame terms for indels
     in exons), its impact, and HGVS text (``c.`` on the coding strand and
-    one-letter ``p.`` for substitutions in coding sequence)."""
-    e = effects.select("_rid", "transcript_id", "cds_pos", "codon_ref", "codon_alt", "aa_change", "effect", "impact", "strand")
-    j = located.join(e, ["_rid", "transcript_id"], "left")
+    one-letter ``p.``) of changes in coding sequence."""
+    own = lambda c: F.when(F.col("strand") == "-", complement(F.col(c))).otherwise(F.upper(c))
+    coding = F.concat(F.lit("c."), F.col("cds_pos").cast("string"), own("ref"), F.lit(">"), own("alt"))
+    protein = F.concat(F.lit("p."), F.col("aa_change"))
+    e = effects.select("_rid", "transcript_id", "cds_pos", coding.alias("hgvs_c"), protein.alias("hgvs_p"), "effect", "impact")
+    j = located.join(e.unionByName(indels, allowMissingColumns=True), ["_rid", "transcript_id"], "left")
     diff = F.length("alt") - F.length("ref")
     loc = F.col("location")
     term = (
@@ -273,10 +303,6 @@ def annotation_entries(located: DataFrame, effects: DataFrame) -> DataFrame:
         .when(term == "splice_region_variant", F.lit("LOW"))
         .otherwise(F.lit("MODIFIER"))
     )
-    coding_alt = F.when(F.col("strand") == "-", complement(F.col("alt"))).otherwise(F.upper("alt"))
-    coding_ref = F.when(F.col("strand") == "-", complement(F.col("ref"))).otherwise(F.upper("ref"))
-    hgvs_c = F.when(F.col("cds_pos").isNotNull(), F.concat(F.lit("c."), F.col("cds_pos").cast("string"), coding_ref, F.lit(">"), coding_alt)).otherwise(F.lit(""))
-    hgvs_p = F.when(F.col("aa_change").isNotNull(), F.concat(F.lit("p."), F.col("aa_change"))).otherwise(F.lit(""))
     fields = [
         F.col("alt"),
         term,
@@ -287,8 +313,8 @@ def annotation_entries(located: DataFrame, effects: DataFrame) -> DataFrame:
         F.coalesce(F.col("transcript_id"), F.lit("")),
         F.when(F.col("transcript_id").isNotNull(), F.lit("protein_coding")).otherwise(F.lit("")),
         F.coalesce(F.col("rank").cast("string"), F.lit("")),
-        hgvs_c,
-        hgvs_p,
+        F.coalesce("hgvs_c", F.lit("")),
+        F.coalesce("hgvs_p", F.lit("")),
         F.lit(""),
         F.coalesce(F.col("cds_pos").cast("string"), F.lit("")),
         F.coalesce(F.floor((F.col("cds_pos") + 2) / 3).cast("string"), F.lit("")),

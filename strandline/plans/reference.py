@@ -13,6 +13,7 @@ from ..operators import gvcf as gv
 from ..operators import normalize as norm
 from ..operators.alignments import mark_duplicates
 from ..operators.genome_prep import seed_table as seed_table_op
+from ..operators.hgvs import coding_indels
 from ..operators.site_evidence import annotate_from_calls, annotate_sites
 from ..operators.supplied import compare_supplied, expected_sequences, unknown_sequences
 from ..sources import fastq
@@ -344,7 +345,7 @@ def annotated_records(spark: SparkSession, folder: str, records: DataFrame) -> D
     segs = ann.segment_offsets(features, transcripts(spark, folder))
     snvs = keyed.select("_rid", "contig", "pos", "ref", "alt").where(F.upper("ref").rlike("^[ACGT]$") & F.upper("alt").rlike("^[ACGT]$"))
     effects = ann.predict_effects(snvs, segs)
-    return ann.collect_annotations(keyed, ann.annotation_entries(located, effects))
+    return ann.collect_annotations(keyed, ann.annotation_entries(located, effects, coding_indels(keyed, segs)))
 
 
 def annotate_variants(spark: SparkSession, folder: str) -> DataFrame:
