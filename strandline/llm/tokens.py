@@ -32,6 +32,8 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 #: Encoded pieces that a task keeps, and new words that it encodes as one text.
 KEPT_PIECES = 1_000_000
+#: The same where the ids of whole texts take memory beside them.
+KEPT_RANKED = 150_000
 JOINED_WORDS = 500
 
 
@@ -85,7 +87,7 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def _rank_encoder(path: str, pattern: str) -> PieceEncoder:
     coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=read_ranks(path), special_tokens={})
-    return PieceEncoder(lambda texts: [coder.encode_ordinary(t) for t in texts], _token_bytes(path))
+    return PieceEncoder(lambda texts: [coder.encode_ordinary(t) for t in texts], _token_bytes(path), KEPT_RANKED)
 
 
 @lru_cache(maxsize=2)
