@@ -121,6 +121,15 @@ def windowed_reads(spark: SparkSession, folder: str) -> DataFrame:
     return rd.trim_windowed(valid_reads(spark, folder)).select(*READ_COLUMNS, "status")
 
 
+def _write_fastq(reads: DataFrame, path: str) -> None:
+    """Write gzip FASTQ by sample, status and mate.  A folder's reads go to one
+    task, or several by ``RECORDS_PER_TASK``, so the files don't multiply with
+    the tasks."""
+    keys = ["sample", "status", "mate"]
+    dealt = reads.repartition(*keys, F.expr(f"record_no div {RECORDS_PER_TASK}"))
+    _fastq_text(dealt).write.mode("overwrite").partitionBy(*keys).option("compression", "gzip").text(path)
+
+
 def _fastq_text(df: DataFrame) -> DataFrame:
     return df.select(
         "sample",
@@ -140,9 +149,7 @@ def trim_reads_windowed(spark: SparkSession, folder: str, out: str | None = None
     survivors = windowed_reads(spark, folder)
     survivors.write.mode("overwrite").parquet(f"{base}/reads")
     stored = spark.read.parquet(f"{base}/reads")
-    _fastq_text(stored).write.mode("overwrite").partitionBy("sample", "status", "mate").option("compression", "gzip").text(
-        f"{base}/fastq"
-    )
+    _write_fastq(stored, f"{base}/fastq")
     stored.groupBy("sample").agg(
         F.count_if(F.col("status") == "paired").alias("paired"),
         F.count_if(F.col("status") == "unpaired").alias("unpaired"),
@@ -217,9 +224,7 @@ def trim_reads_default(spark: SparkSession, folder: str, out: str | None = None)
     labelled = default_trimmed_reads(spark, folder)
     labelled.write.mode("overwrite").parquet(f"{base}/reads")
     stored = spark.read.parquet(f"{base}/reads")
-    _fastq_text(stored.where(F.col("status") != "dropped")).write.mode("overwrite").partitionBy("sample", "status", "mate").option(
-        "compression", "gzip"
-    ).text(f"{base}/fastq")
+    _write_fastq(stored.where(F.col("status") != "dropped"), f"{base}/fastq")
     return stored.select(*READ_COLUMNS, "status", "reason")
 
 
