@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strandline.functions.genotype import read_share
+from strandline.functions.quality import sum_at_least
 from strandline.operators import alignments as al
 from strandline.operators import filtering as flt
 from strandline.operators import mapping_stats as ms
@@ -118,6 +119,27 @@ def test_duplicates_share_unclipped_start(spark):
     assert marks == {"a": False, "b": True}
 
 
+def test_duplicates_are_marked_in_two_passes(spark):
+    schema = "sample string, qname string, flag int, contig string, pos long, mapq int, cigar string, qual string, line_no long"
+    rows = [("s", f"q{i}", 0, "c1", 100 + i // 2, 60, "10M", "I" * 10, i) for i in range(20)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    marked = al.mark_duplicates(spark.createDataFrame(rows, schema).mapInArrow(counted, schema)).where("is_duplicate")
+    assert marked.count() == 10
+    assert read.value <= 2 * len(rows)
+
+
+def test_quality_sum_of_odd_texts(spark):
+    quals = ["I5./0", "", None, "é0", "!!!"]
+    df = spark.createDataFrame([(q,) for q in quals], "qual string")
+    assert [r[0] for r in df.select(sum_at_least("qual", 15)).collect()] == [40 + 20 + 15, 0, None, 200 + 15, 0]
+
+
 def test_clean_alignments_clips_past_end(spark):
     schema = "sample string, contig string, pos long, flag int, cigar string, mapq int, line_no long"
     aln = spark.createDataFrame([("s", "c1", 95, 0, "2H10M3S", 60, 1), ("s", None, None, 4, None, 7, 2)], schema)
