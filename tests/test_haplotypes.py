@@ -8,9 +8,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strandline.operators import haplotypes as hp
+from strandline.operators.gapped import align_in_band
 from strandline.plans.alignments import assembled_calls
 from strandline.operators import mapping_stats as ms
 from strandline.plans.common import Genome
@@ -125,3 +127,21 @@ def test_contradicted_calls_stay_unphased(spark):
     alleles = spark.createDataFrame(rows, "sample string, contig string, pos long, ref string, alt string, qname string, mate int, with_alt double, without double")
     got = {r["pos"]: r["pgt"] for r in hp.phase_calls(calls, alleles).collect()}
     assert got == {10: "0|1", 20: None, 30: "1|0"}
+
+
+def test_paths_of_many_windows_are_compared_at_once(monkeypatch):
+    draw = random.Random(8)
+    rows, expected = [], []
+    for i in range(20):
+        reference = "".join(draw.choices("ACGT", k=60 + i))
+        base = "C" if reference[30] == "A" else "A"
+        rows += [("s", "c", 1, 2, 100 * i + 1, 3, 0, reference, reference, 24), ("s", "c", 1, 2, 100 * i + 1, 3, 1, reference[:30] + base + reference[31:], reference, 24)]
+        expected += [[], [{"pos": 100 * i + 31, "ref": reference[30], "alt": base}]]
+    rows.append(("s", "c", 1, 2, 5, 3, -1, None, None, None))
+    calls = []
+    monkeypatch.setattr(hp, "align_in_band", lambda *args: calls.append(1) or align_in_band(*args))
+    names = [*hp.WINDOW, "haplotype", "bases", "reference", "band"]
+    batch = pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows])
+    (out,) = hp._with_variants([batch])
+    assert out["variants"].to_pylist() == [*expected, None]
+    assert len(calls) == 1
