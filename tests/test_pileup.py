@@ -34,3 +34,13 @@ def test_no_row_per_base_is_aggregated(spark, capsys):
     piles.explain()
     plan = capsys.readouterr().out
     assert "FlatMapGroupsInArrow" in plan and "Aggregate" not in plan
+
+
+def test_positions_are_counted_in_as_many_tasks_as_shuffles_have(spark):
+    aln = spark.range(100).select(
+        F.lit("s").alias("sample"), F.lit(0).alias("flag"), F.lit("c").alias("contig"), (F.col("id") * PILE_BIN + 1).alias("pos"), F.lit(60).alias("mapq"),
+        F.lit("4M").alias("cigar"), F.lit("ACGT").alias("seq"), F.lit("IIII").alias("qual"),
+    )
+    piles = pileup(aln)
+    assert piles.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert piles.count() == 400
